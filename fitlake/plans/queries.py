@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitlake.operators import reports, summaries
+from fitlake.operators import activity, reports, summaries
 from fitlake.plans.gym import GymData
 
 # Cleaned tables.
@@ -107,3 +107,108 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def height_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned members with zero or negative height and the BMI they got."""
     return reports.invalid_heights(GymData(spark, data_dir).members)
+
+
+# Member activity analytics.
+
+
+def member_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per cleaned member: sessions, minutes, calories, first and last workout."""
+    gym = GymData(spark, data_dir)
+    return activity.member_activity_profile(gym.members, gym.workouts, gym.diet)
+
+
+def daily_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and day: calories eaten, burned and the difference."""
+    gym = GymData(spark, data_dir)
+    return activity.daily_energy_balance(gym.workouts, gym.diet)
+
+
+def weekly_member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and ISO year-week: sessions, minutes and calories burned."""
+    return activity.weekly_member_activity(GymData(spark, data_dir).workouts)
+
+
+def weekly_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct training members and sessions per ISO year-week."""
+    return activity.weekly_active_members(GymData(spark, data_dir).workouts)
+
+
+def monthly_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct training members, sessions and calories per calendar month."""
+    return activity.monthly_active_members(GymData(spark, data_dir).workouts)
+
+
+def join_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each join-month cohort still training n months after joining."""
+    gym = GymData(spark, data_dir)
+    return activity.join_cohort_retention(gym.members, gym.workouts)
+
+
+def member_workout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's longest run of consecutive ISO weeks with a workout."""
+    return activity.member_workout_streaks(GymData(spark, data_dir).workouts)
+
+
+def rolling_28day_calories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and workout day: sessions and calories over the trailing 28 days."""
+    return activity.rolling_28day_calories(GymData(spark, data_dir).workouts)
+
+
+def member_primary_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's most used plan, its session count and how many plans they use."""
+    return activity.member_primary_plan(GymData(spark, data_dir).workouts)
+
+
+def top_members_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three members with the highest mean calories burned within each plan."""
+    return activity.top_members_per_plan(GymData(spark, data_dir).workout_summary)
+
+
+def trainer_monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trainers ranked each month by their current members' sessions."""
+    gym = GymData(spark, data_dir)
+    return activity.trainer_monthly_leaderboard(gym.workouts, gym.members)
+
+
+def bmi_category_by_trainer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member counts per trainer across the four BMI categories."""
+    return activity.bmi_category_by_trainer(GymData(spark, data_dir).members)
+
+
+def plan_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per month number with a column per official plan."""
+    return activity.plan_month_pivot(GymData(spark, data_dir).monthly_plan_sessions)
+
+
+def macro_energy_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meal type, the share of macro energy from protein, carbohydrate and fat."""
+    return activity.macro_energy_split(GymData(spark, data_dir).diet)
+
+
+def gender_age_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, members and mean calories by gender, age band and plan."""
+    gym = GymData(spark, data_dir)
+    return activity.gender_age_plan_summary(gym.workouts, gym.members)
+
+
+def trainer_member_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed trainer: members assigned and active, sessions, sessions per active member."""
+    gym = GymData(spark, data_dir)
+    return activity.trainer_member_load(gym.trainers, gym.members, gym.workouts)
+
+
+def diet_logging_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each member logs meals."""
+    return activity.diet_logging_consistency(GymData(spark, data_dir).diet)
+
+
+def calorie_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workouts more than three standard deviations from their plan's mean calories."""
+    return activity.calorie_outliers(GymData(spark, data_dir).workouts)
+
+
+def bmi_category_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, members, mean calories and duration per BMI category."""
+    gym = GymData(spark, data_dir)
+    return activity.bmi_category_workload(gym.workouts, gym.members)
