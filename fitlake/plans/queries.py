@@ -8,10 +8,15 @@ recomputed from the raw tables alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fitlake.operators import activity, reports, summaries
+from fitlake.operators import activity, audits, reports, summaries
 from fitlake.plans.gym import GymData
+from fitlake.plans.workspace import new_folder
+from fitlake.schemas import CLEANING_RULES, RAW_TABLES
+from fitlake.sources.tables import write_table
 
 # Cleaned tables.
 
@@ -212,3 +217,70 @@ def bmi_category_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, members, mean calories and duration per BMI category."""
     gym = GymData(spark, data_dir)
     return activity.bmi_category_workload(gym.workouts, gym.members)
+
+
+# Data-quality audits.
+
+
+def _raw_four(gym: GymData) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return gym.raw("members"), gym.raw("workout_logs"), gym.raw("diet_logs"), gym.trainers
+
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each cleaning rule or link, per raw table and rule."""
+    return audits.raw_quality_report(*_raw_four(GymData(spark, data_dir)))
+
+
+def cleaning_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows cleaning drops, written to a quarantine folder, summarized per key and reason."""
+    gym = GymData(spark, data_dir)
+    folder = new_folder(spark, "quarantine")
+    parts = []
+    for table, rule in CLEANING_RULES.items():
+        rows = audits.quarantine_rows(gym.raw(table), rule)
+        path = write_table(rows, folder, table)
+        stored = spark.read.parquet(path)
+        parts.append(audits.quarantine_summary(table, stored, rule.key))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def orphan_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned workouts and meals whose member_id matches no cleaned member."""
+    gym = GymData(spark, data_dir)
+    return audits.orphan_logs(gym.workouts, gym.diet, gym.members)
+
+
+def unknown_trainer_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned members assigned to a trainer_id missing from the trainer list."""
+    gym = GymData(spark, data_dir)
+    return audits.unknown_trainer_members(gym.members, gym.trainers)
+
+
+def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that raw sources deliver in differing versions."""
+    gym = GymData(spark, data_dir)
+    return audits.conflicting_duplicates(audits.raw_conflict_inputs(*_raw_four(gym)))
+
+
+def inactive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned members with no cleaned workout."""
+    gym = GymData(spark, data_dir)
+    return audits.inactive_members(gym.members, gym.workouts)
+
+
+def workouts_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workouts dated before their member's join date."""
+    gym = GymData(spark, data_dir)
+    return audits.workouts_before_join(gym.workouts, gym.members)
+
+
+def label_variants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw category labels differing from the official spelling, with counts."""
+    gym = GymData(spark, data_dir)
+    return audits.label_variants_audit({t: gym.raw(t) for t in RAW_TABLES})
+
+
+def member_trainer_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trainer_id: cleaned members pointing at it and how often it is listed."""
+    gym = GymData(spark, data_dir)
+    return audits.member_trainer_integrity(gym.members, gym.trainers)
