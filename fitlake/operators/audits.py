@@ -44,6 +44,26 @@ def row_versions(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def multiset_difference(candidate: DataFrame, reference: DataFrame) -> DataFrame:
+    """One row: ``row_count`` of candidate and ``mismatched``, its rows with no identical
+    reference row, counted with multiplicity (nulls equal).
+
+    Both sides are grouped together by full row content in one aggregation,
+    so identical copies are combined map-side.
+    """
+    cols = reference.columns
+    tagged = candidate.select(*cols, F.lit(1).alias("_c"), F.lit(0).alias("_r")).unionByName(
+        reference.select(*cols, F.lit(0).alias("_c"), F.lit(1).alias("_r"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_c").alias("c"), F.sum("_r").alias("r"))
+    return per_row.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.greatest(F.col("c") - F.col("r"), F.lit(0))), F.lit(0))
+        .cast("bigint")
+        .alias("mismatched"),
+    )
+
+
 def _stack(table: str, metrics: dict[str, Column], source: DataFrame) -> DataFrame:
     """One (table_name, rule, failing_rows) row per metric of a one-row aggregate."""
     row = source.agg(*[m.cast("bigint").alias(name) for name, m in metrics.items()])

@@ -8,15 +8,19 @@ recomputed from the raw tables alone.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitlake.operators import activity, audits, reports, summaries
+from fitlake.operators import activity, audits, cleaning, reports, summaries
+from fitlake.plans import etl
 from fitlake.plans.gym import GymData
 from fitlake.plans.workspace import new_folder
-from fitlake.schemas import CLEANING_RULES, RAW_TABLES
-from fitlake.sources.tables import write_table
+from fitlake.schemas import CLEANING_RULES, RAW_SCHEMAS, RAW_TABLES, STORED_SCHEMAS
+from fitlake.sources import catalog
+from fitlake.sources.tables import read_csv, write_table
 
 # Cleaned tables.
 
@@ -284,3 +288,157 @@ def member_trainer_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trainer_id: cleaned members pointing at it and how often it is listed."""
     gym = GymData(spark, data_dir)
     return audits.member_trainer_integrity(gym.members, gym.trainers)
+
+
+# The batch job, its catalog and exports. Each run writes into a new folder
+# under the session's shared checkpoint folder and registers a new database.
+
+
+def _refreshed(spark: SparkSession, data_dir: str) -> str:
+    out = new_folder(spark, "warehouse")
+    etl.run_pipeline(spark, data_dir, out)
+    return out
+
+
+def _database_name() -> str:
+    return f"fitlake_{uuid.uuid4().hex[:12]}"
+
+
+def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full refresh; one row per written table with its row count."""
+    return etl.run_pipeline(spark, data_dir, new_folder(spark, "warehouse"))
+
+
+def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the refresh after three of seven tables, rerun it twice, read the counts back."""
+    out = new_folder(spark, "warehouse")
+    etl.run_pipeline(spark, data_dir, out, tables=["members", "workout_logs", "diet_logs"])
+    etl.run_pipeline(spark, data_dir, out)
+    etl.run_pipeline(spark, data_dir, out)
+    return etl.stored_counts(spark, out)
+
+
+def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, then register the seven stored tables (twice, which changes nothing)."""
+    out = _refreshed(spark, data_dir)
+    db = _database_name()
+    catalog.register_tables(spark, db, out, location=f"{out}/_catalog")
+    return catalog.register_tables(spark, db, out, location=f"{out}/_catalog")
+
+
+def catalog_discover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, then register every stored folder by name with the schema of its files."""
+    out = _refreshed(spark, data_dir)
+    return catalog.discover_tables(spark, _database_name(), out, location=f"{out}/_catalog")
+
+
+PLAN_COUNTS_SQL = "SELECT workout_plan, count(*) AS n FROM workout_logs GROUP BY workout_plan"
+
+
+def table_sql_plan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, register, and answer SQL by bare table name: sessions per stored plan."""
+    out = _refreshed(spark, data_dir)
+    db = _database_name()
+    catalog.register_tables(spark, db, out, location=f"{out}/_catalog")
+    return catalog.query(spark, db, PLAN_COUNTS_SQL)
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, register, run the eight reports by table name and export each as CSV."""
+    out = _refreshed(spark, data_dir)
+    db = _database_name()
+    catalog.register_tables(spark, db, out, location=f"{out}/_catalog")
+    return etl.run_reports(spark, db, f"{out}/_reports")
+
+
+PLAN_EFFECTIVENESS_DDL = (
+    "workout_plan string, members_enrolled bigint, total_sessions bigint, "
+    "avg_duration_min double, avg_calories_burned double, avg_intensity_score double"
+)
+
+
+def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export plan_effectiveness as CSV (twice, replacing) and read it back with declared types."""
+    report = plan_effectiveness(spark, data_dir)
+    folder = new_folder(spark, "reports")
+    etl.export_report(report, folder, "plan_effectiveness")
+    etl.export_report(report, folder, "plan_effectiveness")
+    return read_csv(spark, f"{folder}/plan_effectiveness", PLAN_EFFECTIVENESS_DDL)
+
+
+def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw tables as CSV, read them back by header name and count lost or changed rows."""
+    gym = GymData(spark, data_dir)
+    folder = new_folder(spark, "raw")
+    source = {t: gym.raw(t) for t in RAW_TABLES}
+    etl.write_raw(source, folder)
+    parts = []
+    for name, df in source.items():
+        back = read_csv(spark, f"{folder}/{name}", RAW_SCHEMAS[name])
+        parts.append(
+            audits.multiset_difference(back, df).select(
+                F.lit(name).alias("table_name"), "row_count", "mismatched"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB statements stating what the storage queries return.
+
+_STORED_COUNTS_CTE = (
+    f"{cleaning.CLEAN_MEMBERS_CTE}, {cleaning.CLEAN_WORKOUTS_CTE}, {cleaning.CLEAN_DIET_CTE}, "
+    f"{summaries.WEEKLY_DIET_SUMMARY_CTE}, {summaries.WORKOUT_SUMMARY_CTE}, "
+    f"{summaries.TRAINER_PERFORMANCE_CTE}, "
+    "stored_counts AS ("
+    "SELECT 'members' AS table_name, 10 AS column_count, count(*) AS row_count FROM clean_members "
+    "UNION ALL SELECT 'workout_logs', 11, count(*) FROM clean_workouts "
+    "UNION ALL SELECT 'diet_logs', 8, count(*) FROM clean_diet "
+    "UNION ALL SELECT 'weekly_diet_summary', 6, count(*) FROM weekly_diet_summary "
+    "UNION ALL SELECT 'workout_summary', 6, count(*) FROM workout_summary "
+    "UNION ALL SELECT 'peak_hours', 3, count(*) FROM "
+    "(SELECT DISTINCT workout_month, workout_plan FROM clean_workouts) "
+    "UNION ALL SELECT 'trainer_performance', 6, count(*) FROM trainer_performance)"
+)
+
+ETL_FULL_REFRESH_SQL = f"WITH {_STORED_COUNTS_CTE} SELECT table_name, row_count FROM stored_counts"
+
+ETL_RESTART_AFTER_STOP_SQL = ETL_FULL_REFRESH_SQL
+
+CATALOG_DISCOVER_SQL = (
+    f"WITH {_STORED_COUNTS_CTE} SELECT table_name, CAST(column_count AS INTEGER) AS column_count, "
+    "row_count FROM stored_counts"
+)
+
+CATALOG_REGISTER_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{table}', '{col.split()[0]}', {pos}, '{col.split()[1]}')"
+    for table, ddl in STORED_SCHEMAS.items()
+    for pos, col in enumerate(ddl.split(", "), start=1)
+) + ") AS t(table_name, column_name, position, data_type)"
+
+TABLE_SQL_PLAN_COUNTS_SQL = (
+    f"WITH {cleaning.CLEAN_WORKOUTS_CTE} "
+    "SELECT workout_plan, count(*) AS n FROM clean_workouts GROUP BY workout_plan"
+)
+
+REPORT_SUITE_SQL = f"""
+WITH {_STORED_COUNTS_CTE}
+SELECT 'bmi_distribution' AS report_name, count(DISTINCT bmi_category) AS row_count FROM clean_members
+UNION ALL SELECT 'trainer_ranking', count(*) FROM trainer_performance
+UNION ALL SELECT 'plan_effectiveness', count(*) FROM (SELECT DISTINCT workout_plan FROM clean_workouts)
+UNION ALL SELECT 'weekly_calorie_trend', count(*) FROM (SELECT DISTINCT week FROM weekly_diet_summary)
+UNION ALL SELECT 'diet_workout_balance', count(*) FROM
+  (SELECT DISTINCT member_id FROM weekly_diet_summary
+   INTERSECT SELECT DISTINCT member_id FROM workout_summary)
+UNION ALL SELECT 'peak_months', count(*) FROM
+  (SELECT DISTINCT workout_month, workout_plan FROM clean_workouts)
+UNION ALL SELECT 'top_members', least(10, count(*)) FROM
+  (SELECT DISTINCT m.member_id FROM clean_members m JOIN workout_summary w ON m.member_id = w.member_id)
+UNION ALL SELECT 'meal_nutrition', count(*) FROM (SELECT DISTINCT meal_type FROM clean_diet)
+"""
+
+REPORT_CSV_ROUNDTRIP_SQL = reports.PLAN_EFFECTIVENESS_SQL
+
+RAW_CSV_ROUNDTRIP_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST(0 AS BIGINT) AS mismatched FROM {t}"
+    for t in RAW_TABLES
+)

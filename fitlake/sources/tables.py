@@ -31,6 +31,11 @@ def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, root, name) for name in RAW_TABLES}
 
 
+# A quoted empty field ("") is read as this marker and turned back into empty
+# text, so empty text and null (an unquoted empty field) stay apart.
+_EMPTY_MARK = "\u0001"
+
+
 def cast_by_name(df: DataFrame, ddl: str) -> DataFrame:
     """Select the DDL's columns by name, cast to the DDL's types, in DDL order.
 
@@ -41,6 +46,12 @@ def cast_by_name(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -51,20 +62,24 @@ def read_csv(
 
     With ``ddl``, every column is read as text by header name and then cast to
     the declared type by name. Without it, ``infer`` chooses Spark's type
-    inference (one extra pass over the data) or all-text columns. Empty fields
-    read as null; quoted empty strings read as empty text.
+    inference (one extra pass over the data) or all-text columns. An unquoted
+    empty field reads as null and a quoted one as empty text; quoted values
+    may span lines; leading and trailing spaces are kept.
     """
     reader = (
         spark.read.option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false")
     )
     if ddl is None:
-        return reader.option("inferSchema", str(infer).lower()).csv(path)
-    return cast_by_name(reader.csv(path), ddl)
+        if infer:
+            return reader.option("inferSchema", "true").csv(path)
+        return _restore_empty(reader.csv(path))
+    return cast_by_name(_restore_empty(reader.csv(path)), ddl)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
