@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitlake.operators import activity, audits, cleaning, reports, summaries
+from fitlake.operators import activity, audits, cleaning, reports, sketches, summaries, transitions
 from fitlake.plans import etl
 from fitlake.plans.gym import GymData
-from fitlake.plans.workspace import new_folder
+from fitlake.plans.workspace import new_folder, shared_root
 from fitlake.schemas import CLEANING_RULES, RAW_SCHEMAS, RAW_TABLES, STORED_SCHEMAS
 from fitlake.sources import catalog
 from fitlake.sources.tables import read_csv, write_table
@@ -442,3 +442,39 @@ RAW_CSV_ROUNDTRIP_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST(0 AS BIGINT) AS mismatched FROM {t}"
     for t in RAW_TABLES
 )
+
+
+# Approximate answers and plan transitions.
+
+
+def approx_distinct_members_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct members and exact sessions per month number and plan."""
+    workouts = GymData(spark, data_dir).workouts
+    return sketches.approx_distinct_members(workouts, ["workout_month", "workout_plan"])
+
+
+def approx_calorie_quantiles_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of calories per plan."""
+    return sketches.calorie_quantiles(GymData(spark, data_dir).workouts)
+
+
+def approx_heavy_hitter_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member ids carrying at least one percent of all workouts, with estimated counts."""
+    shared_root(spark)
+    return sketches.heavy_hitters(GymData(spark, data_dir).workouts, "member_id")
+
+
+def sampled_plan_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean calories and duration per plan from a repeatable one-percent sample."""
+    return sketches.sampled_plan_effectiveness(GymData(spark, data_dir).workouts)
+
+
+def plan_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of plan-to-plan transitions between members' consecutive workouts."""
+    return transitions.plan_transition_counts(GymData(spark, data_dir).workouts)
+
+
+def plan_transition_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run share of sessions per plan implied by plan-to-plan switching."""
+    counts = transitions.plan_transition_counts(GymData(spark, data_dir).workouts)
+    return transitions.plan_transition_stationary(counts)
