@@ -106,6 +106,26 @@ DIET_COLUMNS = [
 ]
 
 
+def standardize(df: DataFrame, rule: CleaningRule) -> DataFrame:
+    """drop_incomplete and standardize_dates without deduplication (for batches merged later)."""
+    return df.transform(drop_incomplete, rule.required).transform(standardize_dates, [rule.date_col])
+
+
+def member_rows(raw_members: DataFrame) -> DataFrame:
+    """Typed member rows with BMI features, not yet deduplicated."""
+    return standardize(raw_members, MEMBERS_RULE).transform(with_member_features).select(*MEMBER_COLUMNS)
+
+
+def workout_rows(raw_workouts: DataFrame) -> DataFrame:
+    """Typed workout rows with features, not yet deduplicated."""
+    return standardize(raw_workouts, WORKOUTS_RULE).transform(with_workout_features).select(*WORKOUT_COLUMNS)
+
+
+def diet_rows(raw_diet: DataFrame) -> DataFrame:
+    """Typed meal rows, not yet deduplicated."""
+    return standardize(raw_diet, DIET_RULE).select(*DIET_COLUMNS)
+
+
 def prepare_members(raw_members: DataFrame) -> DataFrame:
     """Clean raw registrations into one typed row per member with BMI features."""
     return clean(raw_members, MEMBERS_RULE).transform(with_member_features).select(*MEMBER_COLUMNS)
