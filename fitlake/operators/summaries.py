@@ -97,8 +97,15 @@ def trainer_performance(workouts: DataFrame, members: DataFrame, trainers: DataF
     totalled per member first, so the join to members and trainers moves one
     row per member instead of one per session.
     """
+    return trainer_performance_from_totals(member_session_totals(workouts), members, trainers)
+
+
+def trainer_performance_from_totals(
+    member_totals: DataFrame, members: DataFrame, trainers: DataFrame
+) -> DataFrame:
+    """trainer_performance from per-member totals (see ``member_session_totals``)."""
     per_trainer = (
-        sessions_with_trainer(member_session_totals(workouts), members)
+        sessions_with_trainer(member_totals, members)
         .groupBy("trainer_id")
         .agg(
             F.sum("sessions").alias("total_sessions_conducted"),
