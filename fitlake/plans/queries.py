@@ -14,7 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitlake.operators import activity, audits, cleaning, reports, sketches, summaries, transitions
+from fitlake.operators import (
+    activity,
+    audits,
+    cleaning,
+    generate,
+    models,
+    reports,
+    sketches,
+    summaries,
+    transitions,
+)
 from fitlake.plans import etl
 from fitlake.plans.gym import GymData
 from fitlake.plans.workspace import new_folder, shared_root
@@ -478,3 +488,45 @@ def plan_transition_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-run share of sessions per plan implied by plan-to-plan switching."""
     counts = transitions.plan_transition_counts(GymData(spark, data_dir).workouts)
     return transitions.plan_transition_stationary(counts)
+
+
+# Generation and learned models.
+
+
+def generate_workouts_for_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic workouts (8 to 20 per cleaned member) for load tests, seed 42."""
+    return generate.generate_workouts(GymData(spark, data_dir).members, seed=42)
+
+
+def calories_burned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted calories for held-out sessions from a model learned on the others."""
+    gym = GymData(spark, data_dir)
+    return models.calories_burned_model(gym.workouts, gym.members)
+
+
+def member_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members clustered into four activity and diet segments."""
+    gym = GymData(spark, data_dir)
+    return models.member_segments(gym.members, gym.workouts, gym.diet)
+
+
+def intensity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workouts with missing or off-list intensity filled by normalization or a learned classifier."""
+    return models.intensity_filled(GymData(spark, data_dir).workouts)
+
+
+def member_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's risk of stopping training, from recent workouts and meals."""
+    gym = GymData(spark, data_dir)
+    return models.churn_risk(gym.members, gym.workouts, gym.diet)
+
+
+def calorie_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workout, meal and weight entries that look mistyped against the member's own history."""
+    gym = GymData(spark, data_dir)
+    return models.calorie_entry_anomalies(gym.workouts, gym.diet, gym.members)
+
+
+def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of registrations that are probably the same person."""
+    return models.near_duplicate_members(GymData(spark, data_dir).members)
