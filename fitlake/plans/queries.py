@@ -20,6 +20,7 @@ from fitlake.operators import (
     cleaning,
     generate,
     models,
+    rebalance,
     reports,
     sketches,
     summaries,
@@ -530,3 +531,9 @@ def calorie_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of registrations that are probably the same person."""
     return models.near_duplicate_members(GymData(spark, data_dir).members)
+
+
+def trainer_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members to move between trainers of a specialization to even out session load."""
+    gym = GymData(spark, data_dir)
+    return rebalance.trainer_rebalance(gym.trainers, gym.members, gym.workouts)
