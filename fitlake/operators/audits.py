@@ -44,16 +44,16 @@ def row_versions(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def multiset_difference(candidate: DataFrame, reference: DataFrame) -> DataFrame:
+def multiset_difference(candidate: DataFrame, expected: DataFrame) -> DataFrame:
     """One row: ``row_count`` of candidate and ``mismatched``, its rows with no identical
-    reference row, counted with multiplicity (nulls equal).
+    expected row, counted with multiplicity (nulls equal).
 
     Both sides are grouped together by full row content in one aggregation,
     so identical copies are combined map-side.
     """
-    cols = reference.columns
+    cols = expected.columns
     tagged = candidate.select(*cols, F.lit(1).alias("_c"), F.lit(0).alias("_r")).unionByName(
-        reference.select(*cols, F.lit(0).alias("_c"), F.lit(1).alias("_r"))
+        expected.select(*cols, F.lit(0).alias("_c"), F.lit(1).alias("_r"))
     )
     per_row = tagged.groupBy(*cols).agg(F.sum("_c").alias("c"), F.sum("_r").alias("r"))
     return per_row.agg(
