@@ -9,6 +9,7 @@ from fitlake.functions.expressions import (
     iso_weekday0,
     iso_year,
     mean2,
+    mean2_cents,
     month_start,
     rounded_ratio,
     strict_date,
@@ -24,6 +25,7 @@ __all__ = [
     "iso_weekday0",
     "iso_year",
     "mean2",
+    "mean2_cents",
     "month_start",
     "rounded_ratio",
     "strict_date",

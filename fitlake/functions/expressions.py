@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Means and ratios are computed exactly in decimal and rounded half up; this
-# scale keeps the intermediate quotient far more precise than the 2 to 4
-# places any report keeps.
-EXACT_DECIMAL = "decimal(28,10)"
-
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -29,7 +24,9 @@ def strict_date(text: Column | str) -> Column:
     give null instead of an error.
     """
     t = _col(text)
-    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
+    # Under the shape check a plain cast is exactly as strict as a
+    # yyyy-MM-dd pattern (it also rejects impossible days) and much cheaper.
+    return F.when(t.rlike(_DATE_SHAPE), t.try_cast("date"))
 
 
 def bmi(weight_kg: Column | str, height_cm: Column | str) -> Column:
@@ -94,12 +91,26 @@ def month_start(date: Column | str) -> Column:
 
 
 def mean2(value: Column | str) -> Column:
-    """Exact mean of the non-null values, rounded half up to 2 places, as double.
+    """Exact mean of the non-null values of an integer column, half up to 2 places, as double.
+
+    The mean is the exact quotient of a long sum and a count, so rounding
+    sees the true mean rather than a binary approximation, and each row costs
+    one long addition; the single decimal division happens once per group.
+    Null when every value is null.
+    """
+    v = _col(value)
+    return rounded_ratio(F.sum(v.cast("bigint")), F.count(v), 2)
+
+
+def mean2_cents(value: Column | str) -> Column:
+    """Exact mean of a column already rounded to 2 places, half up to 2 places, as double.
 
-    The mean is taken in decimal so that rounding sees the true mean rather
-    than a binary approximation; null when every value is null.
+    Values are taken as whole cents (their nearest multiple of 0.01), summed
+    as longs and divided once per group.
     """
-    return F.round(F.avg(_col(value).cast(EXACT_DECIMAL)), 2).cast("double")
+    v = _col(value)
+    cents = F.round(v * 100).cast("bigint")
+    return rounded_ratio(F.sum(cents), F.count(v) * 100, 2)
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitlake.functions import mean2, rounded_ratio
+from fitlake.functions import mean2, mean2_cents, rounded_ratio
 from fitlake.operators.cleaning import CLEAN_DIET_CTE, CLEAN_MEMBERS_CTE, CLEAN_WORKOUTS_CTE
 from fitlake.operators.sqltext import mean2_cents_sql, mean2_int_sql, ratio_sql
 from fitlake.operators.summaries import (
@@ -58,9 +58,9 @@ def plan_effectiveness(summary: DataFrame) -> DataFrame:
         .agg(
             F.count("member_id").alias("members_enrolled"),
             F.sum("total_sessions").alias("total_sessions"),
-            mean2("avg_duration_min").alias("avg_duration_min"),
-            mean2("avg_calories_burned").alias("avg_calories_burned"),
-            mean2("avg_intensity_score").alias("avg_intensity_score"),
+            mean2_cents("avg_duration_min").alias("avg_duration_min"),
+            mean2_cents("avg_calories_burned").alias("avg_calories_burned"),
+            mean2_cents("avg_intensity_score").alias("avg_intensity_score"),
         )
         .orderBy(
             F.col("avg_calories_burned").desc_nulls_last(),
@@ -73,7 +73,7 @@ def weekly_calorie_trend(weekly_diet: DataFrame) -> DataFrame:
     """Report 4: per ISO week number, the mean of members' weekly meal-calorie means."""
     return (
         weekly_diet.groupBy("week")
-        .agg(mean2("avg_weekly_calories").alias("avg_weekly_calories"))
+        .agg(mean2_cents("avg_weekly_calories").alias("avg_weekly_calories"))
         .orderBy(F.col("week").asc_nulls_last())
     )
 
@@ -86,10 +86,10 @@ def diet_workout_balance(weekly_diet: DataFrame, summary: DataFrame) -> DataFram
     give the same means at a much higher cost.
     """
     diet_side = weekly_diet.groupBy("member_id").agg(
-        mean2("avg_weekly_calories").alias("avg_daily_calorie_intake")
+        mean2_cents("avg_weekly_calories").alias("avg_daily_calorie_intake")
     )
     workout_side = summary.groupBy("member_id").agg(
-        mean2("avg_calories_burned").alias("avg_calories_burned_per_session")
+        mean2_cents("avg_calories_burned").alias("avg_calories_burned_per_session")
     )
     return diet_side.join(workout_side, "member_id", "inner")
 
@@ -110,7 +110,7 @@ def top_members(members: DataFrame, summary: DataFrame, k: int = 10) -> DataFram
     ``TakeOrderedAndProject``: each task keeps its own k best rows.
     """
     per_member = summary.groupBy("member_id").agg(
-        mean2("avg_calories_burned").alias("avg_calories_burned")
+        mean2_cents("avg_calories_burned").alias("avg_calories_burned")
     )
     return (
         per_member.join(members.select("member_id", "name"), "member_id", "inner")

@@ -15,6 +15,7 @@ from fitlake.functions import (
     iso_week_start,
     iso_year,
     mean2,
+    mean2_cents,
     rounded_ratio,
     strict_date,
 )
@@ -115,7 +116,7 @@ def test_mean2_is_exact_half_up(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "x int")
     assert df.agg(mean2("x")).first()[0] == 1.5
     df = spark.createDataFrame([(0.12,), (0.13,)], "x double")
-    assert df.agg(mean2("x")).first()[0] == 0.13
+    assert df.agg(mean2_cents("x")).first()[0] == 0.13
     df = spark.createDataFrame([(-1,), (-2,)], "x int")
     assert df.agg(mean2("x")).first()[0] == -1.5
     assert spark.createDataFrame([(None,)], "x int").agg(mean2("x")).first()[0] is None
