@@ -3,6 +3,7 @@
 from fitlake.functions.expressions import (
     bmi,
     bmi_category,
+    folded_label,
     intensity_score,
     iso_week,
     iso_week_start,
@@ -19,6 +20,7 @@ from fitlake.functions.expressions import (
 __all__ = [
     "bmi",
     "bmi_category",
+    "folded_label",
     "intensity_score",
     "iso_week",
     "iso_week_start",

@@ -126,3 +126,15 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
 def sum_or_zero(value: Column | str) -> Column:
     """Sum of the non-null values as bigint, 0 when there is nothing to sum."""
     return F.coalesce(F.sum(_col(value).cast("bigint")), F.lit(0).cast("bigint"))
+
+
+def folded_label(text: Column | str) -> Column:
+    """Text trimmed of white space at both ends and case-folded, for matching labels.
+
+    Lower-casing covers almost all of Unicode case folding; the folds that
+    lower-casing misses and that can turn into ASCII letters (sharp s to
+    "ss", long s to "s") are applied first.
+    """
+    t = F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+    t = F.regexp_replace(F.regexp_replace(t, "[ßẞ]", "ss"), "ſ", "s")
+    return F.lower(t)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitlake.functions import strict_date
+from fitlake.functions import folded_label, strict_date
 from fitlake.operators.cleaning import (
     CLEAN_DIET_CTE,
     CLEAN_MEMBERS_CTE,
@@ -252,9 +252,6 @@ def workouts_before_join(workouts: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-
 def label_variants_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Raw category labels that are not an official spelling, with counts and the label they mean.
 
@@ -269,7 +266,7 @@ def label_variants_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
             .groupBy(F.col(column).alias("raw_value"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        folded = F.lower(F.regexp_replace("raw_value", _EDGE_SPACE, ""))
+        folded = folded_label("raw_value")
         canonical = F.lit(None).cast("string")
         for label in reversed(labels):
             canonical = F.when(folded == label.lower(), F.lit(label)).otherwise(canonical)

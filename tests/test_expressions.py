@@ -127,3 +127,20 @@ def test_rounded_ratio(spark):
     got = [r[0] for r in df.select(rounded_ratio("a", "b", 1)).collect()]
     assert got == [53.3, 46.7]
     assert df.select(rounded_ratio("a", "z", 1)).first()[0] is None
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (" Weight Loß ", "weight loss"),
+        ("ſtrength", "strength"),
+        ("HIGH\t", "high"),
+        (" Yoga", "yoga"),
+        ("Cardio & HIIT", "cardio & hiit"),
+        (None, None),
+    ],
+)
+def test_folded_label(spark, text, expected):
+    from fitlake.functions import folded_label
+
+    assert _one(spark, folded_label("s"), "s string", text) == expected
