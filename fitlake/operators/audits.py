@@ -64,6 +64,15 @@ def multiset_difference(candidate: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each raw table before cleaning: table_name, row_count (one job for all)."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _stack(table: str, metrics: dict[str, Column], source: DataFrame) -> DataFrame:
     """One (table_name, rule, failing_rows) row per metric of a one-row aggregate."""
     row = source.agg(*[m.cast("bigint").alias(name) for name, m in metrics.items()])

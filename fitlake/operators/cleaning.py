@@ -80,18 +80,28 @@ def with_member_features(members: DataFrame) -> DataFrame:
     )
 
 
-def with_workout_features(workouts: DataFrame) -> DataFrame:
-    """Add ISO week, month, calendar year and the numeric intensity score."""
-    return workouts.withColumns(
+def with_calendar_parts(df: DataFrame, date_col: str, prefix: str) -> DataFrame:
+    """Add ``<prefix>_week`` (ISO week), ``<prefix>_month`` and ``<prefix>_year`` (calendar year).
+
+    The year is the calendar year, not the ISO week-numbering year, so
+    2024-12-30 is week 1 of year 2024; all three are null for a null date.
+    """
+    return df.withColumns(
         {
-            "workout_week": iso_week("workout_date"),
-            "workout_month": F.month("workout_date"),
-            "workout_year": F.year("workout_date"),
-            "intensity_score": intensity_score("intensity"),
+            f"{prefix}_week": iso_week(date_col),
+            f"{prefix}_month": F.month(date_col),
+            f"{prefix}_year": F.year(date_col),
         }
     )
 
 
+def with_workout_features(workouts: DataFrame) -> DataFrame:
+    """Add ISO week, month, calendar year and the numeric intensity score."""
+    return with_calendar_parts(workouts, "workout_date", "workout").withColumn(
+        "intensity_score", intensity_score("intensity")
+    )
+
+
 MEMBER_COLUMNS = [
     "member_id", "name", "age", "gender", "weight_kg", "height_cm", "join_date", "trainer_id",
     "bmi", "bmi_category",

@@ -85,6 +85,16 @@ def diet_workout_balance(weekly_diet: DataFrame, summary: DataFrame) -> DataFram
     week rows to plan rows first would repeat every value equally often and
     give the same means at a much higher cost.
     """
+    return join_diet_workouts(weekly_diet, summary)
+
+
+def join_diet_workouts(weekly_diet: DataFrame, summary: DataFrame) -> DataFrame:
+    """Members with both meals and workouts: their mean weekly meal calories and mean plan calories.
+
+    Pairing every week row with every plan row of a member repeats each value
+    equally often, so the same means come from reducing each side to one row
+    per member and joining those 1:1 (inner: members on one side only drop).
+    """
     diet_side = weekly_diet.groupBy("member_id").agg(
         mean2_cents("avg_weekly_calories").alias("avg_daily_calorie_intake")
     )
@@ -94,6 +104,11 @@ def diet_workout_balance(weekly_diet: DataFrame, summary: DataFrame) -> DataFram
     return diet_side.join(workout_side, "member_id", "inner")
 
 
+def with_member_name(per_member: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the member's name; rows of members missing from ``members`` drop out (inner join)."""
+    return per_member.join(members.select("member_id", "name"), "member_id", "inner")
+
+
 def peak_months(monthly: DataFrame) -> DataFrame:
     """Report 6: sessions per month number and plan, by month then busiest plan."""
     return monthly.select("workout_month", "workout_plan", "session_count").orderBy(
@@ -113,7 +128,7 @@ def top_members(members: DataFrame, summary: DataFrame, k: int = 10) -> DataFram
         mean2_cents("avg_calories_burned").alias("avg_calories_burned")
     )
     return (
-        per_member.join(members.select("member_id", "name"), "member_id", "inner")
+        with_member_name(per_member, members)
         .select("member_id", "name", "avg_calories_burned")
         .orderBy(F.col("avg_calories_burned").desc_nulls_last(), F.col("member_id").asc())
         .limit(k)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitlake.operators import cleaning, reports, summaries
 from fitlake.schemas import RAW_SCHEMAS, STORED_TABLES
-from fitlake.sources.tables import read_raw, read_stored, write_csv
+from fitlake.sources.tables import read_raw_as, read_stored, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +47,14 @@ def run_pipeline(
     raw_root: str,
     out_root: str,
     tables: Iterable[str] | None = None,
+    raw_format: str = "parquet",
 ) -> DataFrame:
     """Full refresh: four raw tables in, seven cleaned and summary tables written.
 
-    ``tables`` limits the run to some of the seven outputs (all by default);
-    summaries whose cleaned input is not rewritten read the stored one.
+    Raw tables are ``<raw_root>/<name>.parquet`` or, with ``raw_format="csv"``,
+    headed CSV folders ``<raw_root>/<name>``; both are read with declared
+    types. ``tables`` limits the run to some of the seven outputs (all by
+    default); summaries whose cleaned input is not rewritten read the stored one.
     Returns one row per written table: table_name, row_count.
     """
     wanted = list(STORED_TABLES) if tables is None else [t for t in STORED_TABLES if t in set(tables)]
@@ -61,7 +64,7 @@ def run_pipeline(
     def raw(name: str) -> DataFrame:
         obs = Observation(f"raw_{name}")
         raw_seen[name] = obs
-        return read_raw(spark, raw_root, name).observe(obs, F.count(F.lit(1)).alias("rows"))
+        return read_raw_as(spark, raw_root, name, raw_format).observe(obs, F.count(F.lit(1)).alias("rows"))
 
     cleaned = {
         "members": lambda: cleaning.prepare_members(raw("members")),
@@ -82,7 +85,7 @@ def run_pipeline(
         "workout_summary": lambda: summaries.workout_summary(stored("workout_logs")),
         "peak_hours": lambda: summaries.monthly_plan_sessions(stored("workout_logs")),
         "trainer_performance": lambda: summaries.trainer_performance(
-            stored("workout_logs"), stored("members"), read_raw(spark, raw_root, "trainers")
+            stored("workout_logs"), stored("members"), read_raw_as(spark, raw_root, "trainers", raw_format)
         ),
     }
     for name, build in summary_builders.items():

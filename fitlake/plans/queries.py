@@ -537,3 +537,21 @@ def trainer_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members to move between trainers of a specialization to even out session load."""
     gym = GymData(spark, data_dir)
     return rebalance.trainer_rebalance(gym.trainers, gym.members, gym.workouts)
+
+
+def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw row counts of members, workout_logs and diet_logs before cleaning."""
+    gym = GymData(spark, data_dir)
+    return audits.raw_row_counts({t: gym.raw(t) for t in ("members", "workout_logs", "diet_logs")})
+
+
+def generate_diet_for_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic meals (10 to 25 per cleaned member) for load tests, seed 42."""
+    return generate.generate_diet(GymData(spark, data_dir).members, seed=42)
+
+
+INGEST_ROW_COUNTS_SQL = (
+    "SELECT 'members' AS table_name, count(*) AS row_count FROM members "
+    "UNION ALL SELECT 'workout_logs', count(*) FROM workout_logs "
+    "UNION ALL SELECT 'diet_logs', count(*) FROM diet_logs"
+)

@@ -26,6 +26,15 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_parquet_path(root, name))
 
 
+def read_raw_as(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` from ``root`` as ``<name>.parquet`` or as a headed CSV folder ``<name>``."""
+    if fmt == "parquet":
+        return read_raw(spark, root, name)
+    if fmt == "csv":
+        return read_csv(spark, os.path.join(root, name), RAW_SCHEMAS[name])
+    raise ValueError(f"unknown raw format {fmt!r}")
+
+
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Read the four raw tables (trainers, members, workout_logs, diet_logs)."""
     return {name: read_raw(spark, root, name) for name in RAW_TABLES}
