@@ -80,55 +80,63 @@ def _stack(table: str, metrics: dict[str, Column], source: DataFrame) -> DataFra
     return row.selectExpr(f"'{table}' AS table_name", f"stack({len(metrics)}, {pairs}) AS (rule, failing_rows)")
 
 
-def _repeat_and_conflict(table: str, raw: DataFrame, key: str) -> DataFrame:
-    versions = row_versions(raw)
-    repeats = _stack(
-        table,
-        {"exact_repeat": F.sum(F.col("copies") - 1)},
-        versions,
-    )
-    per_key = versions.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("v"))
-    conflicts = _stack(table, {"conflicting_key": F.count(F.when(F.col("v") >= 2, 1))}, per_key)
-    return repeats.unionByName(conflicts)
-
-
-def _orphans(table: str, raw_logs: DataFrame, raw_members: DataFrame) -> DataFrame:
-    """Rows whose member_id matches no raw member, counted per member_id first."""
+def _orphans(table: str, raw_logs: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows whose member_id matches no raw member, counted per member_id first (map-side)."""
     per_member = (
         raw_logs.filter(F.col("member_id").isNotNull())
         .groupBy("member_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    known = raw_members.filter(F.col("member_id").isNotNull()).select("member_id").distinct()
     orphan = per_member.join(known, "member_id", "left_anti")
     return _stack(table, {"orphan_member": F.coalesce(F.sum("n"), F.lit(0))}, orphan)
 
 
+def _rule_counts(table: str, raw: DataFrame, key: str, flags: dict[str, Column], roster: DataFrame | None) -> DataFrame:
+    """exact_repeat, conflicting_key and one count per row flag, in one chain.
+
+    Raw rows are grouped into distinct versions with copy counts, versions
+    into keys, and keys into one row, so the table is shuffled once in full.
+    """
+    versions = row_versions(raw)
+    if roster is not None:
+        versions = versions.join(F.broadcast(roster), versions["trainer_id"] == roster["_listed"], "left")
+    copies = F.col("copies")
+    per_key = versions.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum(copies - 1).alias("exact_repeat"),
+        *[F.sum(F.when(flag, copies).otherwise(0)).alias(name) for name, flag in flags.items()],
+    )
+    metrics = {name: F.sum(name) for name in flags}
+    metrics["exact_repeat"] = F.sum("exact_repeat")
+    metrics["conflicting_key"] = F.count(F.when(F.col(key).isNotNull() & (F.col("_versions") >= 2), 1))
+    return _stack(table, metrics, per_key)
+
+
 def raw_quality_report(
     members: DataFrame, workouts: DataFrame, diet: DataFrame, trainers: DataFrame
 ) -> DataFrame:
-    """Rows breaking each cleaning rule or link, per raw table and rule (zeros included)."""
+    """Rows breaking each cleaning rule or link, per raw table and rule (zeros included).
+
+    Per table one chain groups raw rows into versions, versions into keys and
+    keys into the counts; orphan links are counted from per-member totals.
+    """
+    known = members.filter(F.col("member_id").isNotNull()).select("member_id").distinct()
+    roster = trainers.select(F.col("trainer_id").alias("_listed")).distinct()
     parts = []
     for table, raw in (("members", members), ("workout_logs", workouts), ("diet_logs", diet)):
         rule = CLEANING_RULES[table]
         date_text = F.col(rule.date_col)
-        metrics = {
-            "missing_required": F.count(F.when(_missing(raw, rule.required), 1)),
-            "bad_date": F.count(F.when(date_text.isNotNull() & strict_date(date_text).isNull(), 1)),
+        flags = {
+            "missing_required": _missing(raw, rule.required),
+            "bad_date": date_text.isNotNull() & strict_date(date_text).isNull(),
         }
-        source = raw
         if table == "members":
-            roster = trainers.select(F.col("trainer_id").alias("_listed")).distinct()
-            source = raw.join(F.broadcast(roster), raw["trainer_id"] == roster["_listed"], "left")
-            metrics["unknown_trainer"] = F.count(
-                F.when(F.col("trainer_id").isNotNull() & F.col("_listed").isNull(), 1)
-            )
-            metrics["bad_height"] = F.count(F.when(F.col("height_cm") <= 0, 1))
-        parts.append(_stack(table, metrics, source))
-        parts.append(_repeat_and_conflict(table, raw, rule.key))
+            flags["unknown_trainer"] = F.col("trainer_id").isNotNull() & F.col("_listed").isNull()
+            flags["bad_height"] = F.col("height_cm") <= 0
+        parts.append(_rule_counts(table, raw, rule.key, flags, roster if table == "members" else None))
         if table != "members":
-            parts.append(_orphans(table, raw, members))
-    parts.append(_repeat_and_conflict("trainers", trainers, "trainer_id"))
+            parts.append(_orphans(table, raw, known))
+    parts.append(_rule_counts("trainers", trainers, "trainer_id", {}, None))
     return reduce(DataFrame.unionByName, parts)
 
 
