@@ -253,11 +253,19 @@ def inactive_members(members: DataFrame, workouts: DataFrame) -> DataFrame:
 
 def workouts_before_join(workouts: DataFrame, members: DataFrame) -> DataFrame:
     """Workouts dated before their member's join date, with the gap in days."""
+    dated = workouts.filter(F.col("workout_date").isNotNull()).select("log_id", "member_id", "workout_date")
     joined = members.filter(F.col("join_date").isNotNull()).select("member_id", "join_date")
+    # Only members whose earliest workout predates their join date can have
+    # such rows; finding them from per-member minima first keeps the row-level
+    # join to that (usually small) set of members.
+    earliest = dated.groupBy("member_id").agg(F.min("workout_date").alias("_first"))
+    suspects = (
+        earliest.join(joined, "member_id", "inner")
+        .filter(F.col("_first") < F.col("join_date"))
+        .select("member_id", "join_date")
+    )
     return (
-        workouts.filter(F.col("workout_date").isNotNull())
-        .select("log_id", "member_id", "workout_date")
-        .join(joined, "member_id", "inner")
+        dated.join(suspects, "member_id", "inner")
         .filter(F.col("workout_date") < F.col("join_date"))
         .select(
             "log_id",

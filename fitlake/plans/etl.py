@@ -14,10 +14,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitlake.operators import cleaning, reports, summaries
+from fitlake.operators import audits, cleaning, reports, summaries
 from fitlake.schemas import RAW_SCHEMAS, STORED_TABLES
 from fitlake.sources.tables import read_raw_as, read_stored, write_csv
 
@@ -35,11 +35,14 @@ REPORTS = (
 )
 
 
-def _counted_write(df: DataFrame, path: str, name: str) -> int:
-    """Write parquet at ``path`` (replacing it) and return the rows written, counted in the same pass."""
-    obs = Observation(f"written_{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+def _counted_write(df: DataFrame, path: str) -> int:
+    """Write parquet at ``path`` (replacing it) and return the rows written.
+
+    The count is read back from the written files' footers, which costs no
+    scan of the data.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def run_pipeline(
@@ -59,12 +62,13 @@ def run_pipeline(
     """
     wanted = list(STORED_TABLES) if tables is None else [t for t in STORED_TABLES if t in set(tables)]
     counts: dict[str, int] = {}
-    raw_seen: dict[str, Observation] = {}
 
     def raw(name: str) -> DataFrame:
-        obs = Observation(f"raw_{name}")
-        raw_seen[name] = obs
-        return read_raw_as(spark, raw_root, name, raw_format).observe(obs, F.count(F.lit(1)).alias("rows"))
+        return read_raw_as(spark, raw_root, name, raw_format)
+
+    logged = audits.raw_row_counts({t: raw(t) for t in ("members", "workout_logs", "diet_logs")})
+    for row in logged.collect():
+        log.info("raw %s rows before cleaning: %d", row["table_name"], row["row_count"])
 
     cleaned = {
         "members": lambda: cleaning.prepare_members(raw("members")),
@@ -73,9 +77,7 @@ def run_pipeline(
     }
     for name, build in cleaned.items():
         if name in wanted:
-            counts[name] = _counted_write(build(), f"{out_root}/{name}", name)
-    for name, obs in raw_seen.items():
-        log.info("raw %s rows before cleaning: %d", name, obs.get["rows"])
+            counts[name] = _counted_write(build(), f"{out_root}/{name}")
 
     def stored(name: str) -> DataFrame:
         return read_stored(spark, out_root, name)
@@ -90,7 +92,7 @@ def run_pipeline(
     }
     for name, build in summary_builders.items():
         if name in wanted:
-            counts[name] = _counted_write(build(), f"{out_root}/{name}", name)
+            counts[name] = _counted_write(build(), f"{out_root}/{name}")
     return spark.createDataFrame(
         [(name, counts[name]) for name in wanted], "table_name string, row_count bigint"
     )
@@ -136,9 +138,8 @@ def export_report(df: DataFrame, root: str, name: str) -> int:
     A sorted report is written by its range partitions in order, so the part
     files, read in name order, keep the report's order.
     """
-    obs = Observation(f"report_{name}")
-    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
-    return int(obs.get["rows"])
+    write_csv(df, f"{root}/{name}")
+    return df.sparkSession.read.option("header", "true").option("multiLine", "true").csv(f"{root}/{name}").count()
 
 
 def run_reports(spark: SparkSession, db: str, out_root: str) -> DataFrame:

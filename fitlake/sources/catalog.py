@@ -95,6 +95,14 @@ def discover_tables(spark: SparkSession, db: str, root: str, location: str | Non
 
 
 def query(spark: SparkSession, db: str, sql: str) -> DataFrame:
-    """Run SQL that names tables of ``db`` by their bare names."""
+    """Run SQL that names tables of ``db`` by their bare names.
+
+    Names are resolved when the statement is analyzed, so the session's
+    current database is restored right afterwards.
+    """
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(db)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
