@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitlake.operators import audits, cleaning, reports, summaries
 from fitlake.schemas import RAW_SCHEMAS, STORED_TABLES
-from fitlake.sources.tables import read_raw_as, read_stored, write_csv
+from fitlake.sources.tables import read_csv, read_raw_as, read_stored, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -157,3 +157,29 @@ def write_raw(tables: dict[str, DataFrame], root: str) -> None:
     for name, df in tables.items():
         cols = [c.split()[0] for c in RAW_SCHEMAS[name].split(", ")]
         write_csv(df.select(*cols), f"{root}/{name}")
+
+
+# Declared column types of the eight exported reports.
+REPORT_SCHEMAS = {
+    "bmi_distribution": "bmi_category string, member_count bigint",
+    "trainer_ranking": (
+        "trainer_id string, trainer_name string, specialization string, "
+        "total_sessions_conducted bigint, avg_calories_per_session double, avg_intensity double"
+    ),
+    "plan_effectiveness": (
+        "workout_plan string, members_enrolled bigint, total_sessions bigint, "
+        "avg_duration_min double, avg_calories_burned double, avg_intensity_score double"
+    ),
+    "weekly_calorie_trend": "week int, avg_weekly_calories double",
+    "diet_workout_balance": (
+        "member_id string, avg_daily_calorie_intake double, avg_calories_burned_per_session double"
+    ),
+    "peak_months": "workout_month int, workout_plan string, session_count bigint",
+    "top_members": "member_id string, name string, avg_calories_burned double",
+    "meal_nutrition": "meal_type string, avg_protein double, avg_calories double",
+}
+
+
+def load_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read an exported report back from ``<root>/<name>`` with its declared column types."""
+    return read_csv(spark, f"{root}/{name}", REPORT_SCHEMAS[name])

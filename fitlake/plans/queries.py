@@ -362,19 +362,13 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_reports(spark, db, f"{out}/_reports")
 
 
-PLAN_EFFECTIVENESS_DDL = (
-    "workout_plan string, members_enrolled bigint, total_sessions bigint, "
-    "avg_duration_min double, avg_calories_burned double, avg_intensity_score double"
-)
-
-
 def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export plan_effectiveness as CSV (twice, replacing) and read it back with declared types."""
     report = plan_effectiveness(spark, data_dir)
     folder = new_folder(spark, "reports")
     etl.export_report(report, folder, "plan_effectiveness")
     etl.export_report(report, folder, "plan_effectiveness")
-    return read_csv(spark, f"{folder}/plan_effectiveness", PLAN_EFFECTIVENESS_DDL)
+    return etl.load_report(spark, folder, "plan_effectiveness")
 
 
 def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

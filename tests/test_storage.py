@@ -161,3 +161,16 @@ def test_watermarked_weeks_are_iso_weeks(spark, small_dir):
     # Every emitted week exists in the batch answer and never counts more sessions.
     assert joined.filter(F.col("all_sessions").isNull()).count() == 0
     assert joined.filter(F.col("sessions") > F.col("all_sessions")).count() == 0
+
+
+def test_report_schemas_match_the_reports(spark, small_dir):
+    from fitlake.schemas import struct_type
+
+    out = _scratch()
+    etl.run_pipeline(spark, small_dir, out)
+    catalog.register_tables(spark, "fitlake_schema_db", out, location=f"{out}/_catalog")
+    for name, df in etl.build_reports(spark, "fitlake_schema_db").items():
+        assert df.schema.simpleString() == struct_type(etl.REPORT_SCHEMAS[name]).simpleString(), name
+        etl.export_report(df, f"{out}/_reports", name)
+        back = etl.load_report(spark, f"{out}/_reports", name)
+        assert _same(back, df), name
