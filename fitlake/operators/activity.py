@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fitlake.functions import (
     iso_week,
     iso_week_start,
+    iso_weekday0,
     iso_year,
     month_start,
     rounded_ratio,
@@ -23,7 +24,7 @@ from fitlake.functions import (
 from fitlake.operators.cleaning import CLEAN_DIET_CTE, CLEAN_MEMBERS_CTE, CLEAN_WORKOUTS_CTE
 from fitlake.operators.sqltext import mean2_int_sql, ratio_sql
 from fitlake.operators.summaries import WORKOUT_SUMMARY_CTE
-from fitlake.schemas import BMI_CATEGORIES, WORKOUT_PLANS
+from fitlake.schemas import BMI_CATEGORIES, INTENSITIES, WORKOUT_PLANS
 
 
 def _zero(c: str) -> F.Column:
@@ -678,3 +679,64 @@ SELECT m.bmi_category, count(*) AS sessions, count(DISTINCT w.member_id) AS memb
 FROM clean_workouts w JOIN clean_members m ON w.member_id = m.member_id
 GROUP BY 1
 """
+
+
+def peak_weekdays(workouts: DataFrame) -> DataFrame:
+    """Sessions per ISO weekday (1 Monday .. 7 Sunday) and plan, busiest plan first per day.
+
+    Rows without a date are left out; plan text as entered, null a group.
+    """
+    return (
+        workouts.filter(F.col("workout_date").isNotNull())
+        .groupBy((iso_weekday0("workout_date") + 1).alias("iso_weekday"), "workout_plan")
+        .agg(F.count("log_id").alias("sessions"))
+        .orderBy(
+            F.col("iso_weekday").asc(),
+            F.col("sessions").desc(),
+            F.col("workout_plan").asc_nulls_last(),
+        )
+    )
+
+
+def plan_intensity_mix(workouts: DataFrame) -> DataFrame:
+    """Per plan: sessions by official intensity label and each label's share (percent, 1 place).
+
+    Sessions whose intensity is null or off-list count as ``other``; shares
+    are of all the plan's sessions.
+    """
+    counts = [
+        F.count(F.when(F.col("intensity") == label, 1)).alias(label.lower()) for label in INTENSITIES
+    ]
+    other = F.count(F.when(~F.col("intensity").isin(*INTENSITIES) | F.col("intensity").isNull(), 1))
+    per_plan = workouts.groupBy("workout_plan").agg(
+        F.count("log_id").alias("sessions"), *counts, other.alias("other")
+    )
+    shares = [
+        rounded_ratio(F.col(c) * 100, F.col("sessions"), 1).alias(f"{c}_pct")
+        for c in [*(label.lower() for label in INTENSITIES), "other"]
+    ]
+    return per_plan.select("workout_plan", "sessions", *[label.lower() for label in INTENSITIES], "other", *shares)
+
+
+PEAK_WEEKDAYS_SQL = f"""
+WITH {CLEAN_WORKOUTS_CTE}
+SELECT CAST(isodow(workout_date) AS INTEGER) AS iso_weekday, workout_plan, count(*) AS sessions
+FROM clean_workouts WHERE workout_date IS NOT NULL GROUP BY 1, 2
+ORDER BY iso_weekday, sessions DESC, workout_plan ASC NULLS LAST
+"""
+
+PLAN_INTENSITY_MIX_SQL = f"""
+WITH {CLEAN_WORKOUTS_CTE},
+c AS (SELECT workout_plan, count(*) AS sessions,
+             count(*) FILTER (WHERE intensity = 'Low') AS low,
+             count(*) FILTER (WHERE intensity = 'Medium') AS medium,
+             count(*) FILTER (WHERE intensity = 'High') AS high,
+             count(*) FILTER (WHERE intensity IS NULL OR intensity NOT IN ('Low', 'Medium', 'High')) AS other
+      FROM clean_workouts GROUP BY 1)
+SELECT workout_plan, sessions, low, medium, high, other,
+       {ratio_sql('low * 100', 'sessions', 1)} AS low_pct,
+       {ratio_sql('medium * 100', 'sessions', 1)} AS medium_pct,
+       {ratio_sql('high * 100', 'sessions', 1)} AS high_pct,
+       {ratio_sql('other * 100', 'sessions', 1)} AS other_pct
+FROM c
+"""

@@ -549,3 +549,13 @@ INGEST_ROW_COUNTS_SQL = (
     "UNION ALL SELECT 'workout_logs', count(*) FROM workout_logs "
     "UNION ALL SELECT 'diet_logs', count(*) FROM diet_logs"
 )
+
+
+def peak_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per ISO weekday and plan, busiest plan first per day."""
+    return activity.peak_weekdays(GymData(spark, data_dir).workouts)
+
+
+def plan_intensity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan, sessions by intensity label and each label's share."""
+    return activity.plan_intensity_mix(GymData(spark, data_dir).workouts)
