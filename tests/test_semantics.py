@@ -185,3 +185,17 @@ def test_prepared_schemas(spark, small_dir):
     ).simpleString()
     day = q.prepare_workouts(spark, small_dir).filter(F.col("workout_date") == dt.date(2024, 12, 30))
     assert all(r["workout_week"] == 1 and r["workout_year"] == 2024 for r in day.collect())
+
+
+def test_aggregate_form_of_dedupe_matches_window_form(spark, odd_dir):
+    from fitlake.operators import audits
+    from fitlake.schemas import WORKOUTS_RULE
+    from fitlake.sources.tables import read_raw
+
+    rows = cleaning.standardize(read_raw(spark, odd_dir, "workout_logs"), WORKOUTS_RULE)
+    others = [c for c in rows.columns if c != "log_id"]
+    first = rows.groupBy("log_id").agg(cleaning.first_by_order(WORKOUTS_RULE.order, others).alias("r"))
+    by_aggregate = first.select("log_id", *[F.col(f"r.{c}").alias(c) for c in others])
+    by_window = cleaning.dedupe_by_key(rows, "log_id", WORKOUTS_RULE.order)
+    diff = audits.multiset_difference(by_aggregate, by_window.select(*by_aggregate.columns)).first()
+    assert diff["mismatched"] == 0 and diff["row_count"] == by_window.count()
