@@ -24,12 +24,17 @@ from fitlake.plans import incremental as inc
 from fitlake.schemas import RAW_SCHEMAS, CleaningRule
 
 
+# Files taken per micro-batch unless a caller asks otherwise, so a large
+# backlog is worked off in bounded batches instead of one huge first batch.
+FILES_PER_BATCH = 1000
+
+
 def raw_stream(
     spark: SparkSession,
     folder: str,
     table: str,
     file_pattern: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raw parquet files arriving in ``folder`` as a stream, with the table's declared schema."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
