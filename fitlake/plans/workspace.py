@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/fitlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder, lineage cut.
+
+    Needed where a plan reads one result through several branches and the
+    result depends on how rows were sliced (range partition bounds are
+    sampled per execution): every branch then reads the same saved rows.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

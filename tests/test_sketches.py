@@ -133,3 +133,20 @@ def test_stationary_shares_match_numpy(spark, odd_dir):
     for p in plans:
         assert abs(got[p][0] - share[idx[p]]) < 1e-9
     assert len({it for _, it in got.values()}) == 1
+
+
+def test_with_next_equals_a_window_lead_for_any_slicing(spark):
+    from pyspark.sql import Window
+
+    from fitlake.operators.sequences import with_next
+
+    # Made-up rows: one group holds most rows, plus small groups and a null group.
+    rows = [("HOT", i % 37, f"id{i:05d}", float(i)) for i in range(3000)]
+    rows += [(f"g{i % 40}", i, f"x{i:04d}", float(-i)) for i in range(400)]
+    rows += [(None, i, f"n{i}", 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, o int, id string, v double")
+    w = Window.partitionBy("g").orderBy("o", "id")
+    expected = df.select("*", F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"))
+    for slices in (None, 1, 7, 23):
+        got = with_next(df, ["g"], ["o", "id"], ["id", "v"], slices=slices)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
