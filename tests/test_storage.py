@@ -174,3 +174,22 @@ def test_report_schemas_match_the_reports(spark, small_dir):
         etl.export_report(df, f"{out}/_reports", name)
         back = etl.load_report(spark, f"{out}/_reports", name)
         assert _same(back, df), name
+
+
+def test_summary_survives_a_stop_between_merge_and_refresh(spark, odd_dir):
+    raw = read_raw(spark, odd_dir, "workout_logs")
+    root = _scratch()
+    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order, buckets=8)
+    batches = _split(raw, 3)
+    rollup = {
+        "rollup": inc.WORKOUT_SUMMARY_ROLLUP,
+        "partial_path": f"{root}/p",
+        "summary_path": f"{root}/summary",
+    }
+    inc.merge_batches(spark, table, batches[:-1], f"{root}/s", cleaning.workout_rows, **rollup)
+    # The last batch is merged, then the job stops before its summary refresh.
+    inc.merge_batch(spark, table, cleaning.workout_rows(batches[-1]), "batch-000002", f"{root}/s")
+    # Rerunning the whole sequence replays finished merges and completes the refresh.
+    inc.merge_batches(spark, table, batches, f"{root}/s", cleaning.workout_rows, **rollup)
+    expected = summaries.workout_summary(cleaning.prepare_workouts(raw))
+    assert _same(inc.read_summary(spark, f"{root}/summary").select(*expected.columns), expected)
