@@ -152,7 +152,8 @@ def category_share(df: DataFrame, col: str) -> DataFrame:
 
     Rows are counted, so on member rows it gives each category's share of
     members. The total is a window over the already grouped rows, one per
-    category value.
+    category value, so ``col`` should be a category with few distinct values
+    (such as bmi_category), not an identifier.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
