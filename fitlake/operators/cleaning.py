@@ -28,8 +28,21 @@ from fitlake.schemas import DIET_RULE, MEMBERS_RULE, WORKOUTS_RULE, CleaningRule
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Drop rows where any required column is null or NaN."""
-    return df.dropna(how="any", subset=list(required))
+    """Drop rows where any required column is null or NaN.
+
+    Written as one ``IS NOT NULL`` test per column (plus ``NOT isnan`` for
+    floating-point columns) rather than ``dropna``, whose combined null count
+    cannot be handed to the file source: these tests reach the parquet scan
+    as pushed filters.
+    """
+    types = dict(df.dtypes)
+    keep = None
+    for c in required:
+        test = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            test = test & ~F.isnan(F.col(c))
+        keep = test if keep is None else keep & test
+    return df if keep is None else df.filter(keep)
 
 
 def standardize_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:

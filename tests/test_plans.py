@@ -43,8 +43,9 @@ def test_dedupe_limits_rows_before_the_shuffle(spark, small_dir):
 
 def test_required_columns_are_pushed_to_the_scan(spark, small_dir):
     plan = _plan(q.prepare_diet(spark, small_dir))
-    assert "PushedFilters: [Or(Or(IsNull(diet_id)" not in plan
-    assert "PushedFilters" in plan
+    assert "PushedFilters: [IsNotNull(diet_id), IsNotNull(member_id), IsNotNull(log_date)]" in plan
+    plan = _plan(q.prepare_members(spark, small_dir))
+    assert "IsNotNull(weight_kg), IsNotNull(height_cm)" in plan
 
 
 def test_trainer_roster_is_broadcast(spark, small_dir):
