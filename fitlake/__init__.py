@@ -7,4 +7,6 @@ from DataFrames to a DataFrame built from Spark SQL expressions, so Catalyst
 plans, prunes and distributes the work.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
+
+__all__ = ["functions", "operators", "plans", "schemas", "sources", "streaming"]
