@@ -118,3 +118,12 @@ def test_rebalance_evens_out_load(spark, mid_dir):
     assert spread_after < spread_before
     spec = before["specialization"]
     assert all(spec[r.from_trainer] == spec[r.to_trainer] == r.specialization for r in moved.itertuples())
+
+
+def test_name_key_folds_accents(spark):
+    # Made-up names with accents, case and spacing differences.
+    from fitlake.operators.models import _name_key
+
+    df = spark.createDataFrame([("Zoë  Ádams",), ("Jiří Dvořák",), ("O'Neil-Smith",)], "name string")
+    got = [r[0] for r in df.select(_name_key("name")).collect()]
+    assert got == ["zoeadams", "jiridvorak", "oneilsmith"]
