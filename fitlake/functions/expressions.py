@@ -34,11 +34,12 @@ def bmi(weight_kg: Column | str, height_cm: Column | str) -> Column:
 
     Computed in decimal (inputs to 4 places), so a true tie such as
     94.4 kg at 160 cm (36.875) rounds up to 36.88 instead of following the
-    binary error of floating point. A zero height gives null; a negative
+    binary error of floating point. A zero height and values of nine digits or
+    more give null; a negative
     height squares like a positive one.
     """
-    w = _col(weight_kg).cast("decimal(12,4)")
-    h = _col(height_cm).cast("decimal(12,4)")
+    w = _col(weight_kg).try_cast("decimal(12,4)")
+    h = _col(height_cm).try_cast("decimal(12,4)")
     return F.round(F.try_divide(w * 10000, h * h), 2).cast("double")
 
 
@@ -133,8 +134,10 @@ def folded_label(text: Column | str) -> Column:
 
     Lower-casing covers almost all of Unicode case folding; the folds that
     lower-casing misses and that can turn into ASCII letters (sharp s to
-    "ss", long s to "s") are applied first.
+    "ss", long s to "s", ligatures to their letters) are applied first.
     """
     t = F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
     t = F.regexp_replace(F.regexp_replace(t, "[ßẞ]", "ss"), "ſ", "s")
+    for ligature, letters in {"ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl", "ﬅ": "st", "ﬆ": "st"}.items():
+        t = F.replace(t, F.lit(ligature), F.lit(letters))
     return F.lower(t)

@@ -75,7 +75,7 @@ def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _stack(table: str, metrics: dict[str, Column], source: DataFrame) -> DataFrame:
     """One (table_name, rule, failing_rows) row per metric of a one-row aggregate."""
-    row = source.agg(*[m.cast("bigint").alias(name) for name, m in metrics.items()])
+    row = source.agg(*[F.coalesce(m.cast("bigint"), F.lit(0).cast("bigint")).alias(name) for name, m in metrics.items()])
     pairs = ", ".join(f"'{name}', `{name}`" for name in metrics)
     return row.selectExpr(f"'{table}' AS table_name", f"stack({len(metrics)}, {pairs}) AS (rule, failing_rows)")
 
@@ -99,7 +99,7 @@ def _rule_counts(table: str, raw: DataFrame, key: str, flags: dict[str, Column],
     """
     versions = row_versions(raw)
     if roster is not None:
-        versions = versions.join(F.broadcast(roster), versions["trainer_id"] == roster["_listed"], "left")
+        versions = versions.join(roster, versions["trainer_id"] == roster["_listed"], "left")
     copies = F.col("copies")
     per_key = versions.groupBy(key).agg(
         F.count(F.lit(1)).alias("_versions"),
@@ -198,11 +198,11 @@ def orphan_logs(workouts: DataFrame, diet: DataFrame, members: DataFrame) -> Dat
 
 
 def unknown_trainer_members(members: DataFrame, trainers: DataFrame) -> DataFrame:
-    """Cleaned members whose non-null trainer_id is not on the (broadcast) trainer roster."""
+    """Cleaned members whose non-null trainer_id is not on the trainer list."""
     roster = trainers.select("trainer_id").distinct()
     return (
         members.filter(F.col("trainer_id").isNotNull())
-        .join(F.broadcast(roster), "trainer_id", "left_anti")
+        .join(roster, "trainer_id", "left_anti")
         .select("member_id", "trainer_id")
     )
 

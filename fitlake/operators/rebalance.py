@@ -27,7 +27,7 @@ def trainer_loads(trainers: DataFrame, members: DataFrame, workouts: DataFrame)
     sessions = workouts.groupBy("member_id").agg(F.count(F.lit(1)).alias("sessions"))
     assigned = (
         members.select("member_id", "trainer_id")
-        .join(F.broadcast(roster), "trainer_id", "inner")
+        .join(roster, "trainer_id", "inner")
         .join(sessions, "member_id", "left")
         .withColumn("sessions", F.coalesce("sessions", F.lit(0).cast("bigint")))
     )
@@ -57,7 +57,7 @@ def trainer_rebalance(trainers: DataFrame, members: DataFrame, workouts: DataFra
     )
     levels = (
         assigned.filter(F.col("sessions") > 0)
-        .join(F.broadcast(over), "trainer_id", "inner")
+        .join(over, "trainer_id", "inner")
         .groupBy("trainer_id", "sessions", "excess")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -169,7 +169,8 @@ def invalid_heights(members: DataFrame, strict: bool = False) -> DataFrame:
     if not strict:
         return bad
     message = F.concat(F.lit("height_cm at or below 0 for member "), F.col("member_id"))
-    return bad.withColumn("bmi", F.raise_error(message).cast("double"))
+    # In a filter, as a column nobody reads would never be computed.
+    return bad.filter(F.raise_error(message).cast("boolean"))
 
 
 BMI_DISTRIBUTION_SQL = f"""

@@ -82,11 +82,10 @@ def sessions_with_trainer(member_totals: DataFrame, members: DataFrame) -> DataF
 def with_trainer_profile(df: DataFrame, trainers: DataFrame) -> DataFrame:
     """Add trainer_name and specialization from every trainers row with the same id.
 
-    The trainer list is a fixed-size roster (it does not grow with members or
-    logs), so it is broadcast. A trainer listed twice yields two rows.
+    A trainer listed twice yields two rows.
     """
     roster = trainers.select("trainer_id", "trainer_name", "specialization")
-    return df.join(F.broadcast(roster), "trainer_id", "left")
+    return df.join(roster, "trainer_id", "left")
 
 
 def trainer_performance(workouts: DataFrame, members: DataFrame, trainers: DataFrame) -> DataFrame:

@@ -51,14 +51,16 @@ def run_pipeline(
     out_root: str,
     tables: Iterable[str] | None = None,
     raw_format: str = "parquet",
+    strict_heights: bool = False,
 ) -> DataFrame:
     """Full refresh: four raw tables in, seven cleaned and summary tables written.
 
     Raw tables are ``<raw_root>/<name>.parquet`` or, with ``raw_format="csv"``,
-    headed CSV folders ``<raw_root>/<name>``; both are read with declared
+    headed CSV files ``<raw_root>/<name>.csv`` or folders ``<raw_root>/<name>``; both are read with declared
     types. ``tables`` limits the run to some of the seven outputs (all by
     default); summaries whose cleaned input is not rewritten read the stored one.
-    Returns one row per written table: table_name, row_count.
+    With ``strict_heights`` nothing is written, and the run fails, if a member's
+    height is zero or negative. Returns one row per written table: table_name, row_count.
     """
     wanted = list(STORED_TABLES) if tables is None else [t for t in STORED_TABLES if t in set(tables)]
     counts: dict[str, int] = {}
@@ -75,6 +77,10 @@ def run_pipeline(
         "workout_logs": lambda: cleaning.prepare_workouts(raw("workout_logs")),
         "diet_logs": lambda: cleaning.prepare_diet(raw("diet_logs")),
     }
+    if strict_heights:
+        worst = reports.invalid_heights(cleaned["members"]()).orderBy("member_id").first()
+        if worst:
+            raise ValueError(f"height_cm of member {worst['member_id']} is {worst['height_cm']}; nothing was written")
     for name, build in cleaned.items():
         if name in wanted:
             counts[name] = _counted_write(build(), f"{out_root}/{name}")

@@ -27,11 +27,13 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_raw_as(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``name`` from ``root`` as ``<name>.parquet`` or as a headed CSV folder ``<name>``."""
+    """Read raw table ``name`` from ``root`` as ``<name>.parquet``, or as headed CSV:
+    a file ``<name>.csv`` or a folder ``<name>``.
+    """
     if fmt == "parquet":
         return read_raw(spark, root, name)
     if fmt == "csv":
-        return read_csv(spark, os.path.join(root, name), RAW_SCHEMAS[name])
+        return read_csv(spark, os.path.join(root, f"{{{name},{name}.csv}}"), RAW_SCHEMAS[name])
     raise ValueError(f"unknown raw format {fmt!r}")
 
 

@@ -2,7 +2,7 @@
 
 Each micro-batch is cleaned like the batch job and upserted by key with the
 incremental merge (``fitlake.plans.incremental``), using the streaming epoch
-id as the batch id. Spark replays an epoch with the same rows after a failure
+id and the stream's own id as the batch id. Spark replays an epoch with the same rows after a failure
 and the merge of an epoch id is idempotent, so the stored table is exactly
 once. Summaries are refreshed from per-bucket partials of the buckets the
 batch touched. Progress (source offsets) lives in the query's checkpoint; the
@@ -33,13 +33,10 @@ def raw_stream(
     spark: SparkSession,
     folder: str,
     table: str,
-    file_pattern: str | None = None,
     files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raw parquet files arriving in ``folder`` as a stream, with the table's declared schema."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -65,7 +62,9 @@ def batch_writer(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch_id = f"epoch-{epoch_id:012d}"
+        # Epochs start from 0 in every new stream; its id keeps them apart.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = f"{stream_id}-{epoch_id:012d}"
         touched = inc.merge_batch(spark, table, prepare(batch), batch_id, staging_root)
         for t in targets:
             groups = inc.refresh_partials(
@@ -145,15 +144,17 @@ def weekly_activity_watermarked(stream_rows: DataFrame, lateness: str = "14 days
     the workout date; the watermark trails the latest date seen by
     ``lateness``, rows older than it are dropped, repeats of a log_id within
     the watermark are dropped, and a week is written once the watermark
-    passes its end (append mode).
+    passes its end (append mode). Dates after today are mistakes; they are left out,
+    or one of them would make all later rows late.
     """
     events = (
-        stream_rows.filter(F.col("workout_date").isNotNull())
-        .withColumn("event_time", F.col("workout_date").cast("timestamp"))
+        stream_rows.filter(F.col("workout_date") <= F.current_date())
+        .withColumn("event_time", F.timestamp_seconds(F.unix_date("workout_date").cast("long") * 86400))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["log_id"])
     )
-    # Windows are aligned to 1970-01-05, a Monday, so they are ISO weeks.
+    # Midnight in UTC stands for a day, whatever the session's time zone. Windows
+    # are aligned to 1970-01-05, a Monday, so they are ISO weeks.
     week = F.window("event_time", "7 days", "7 days", "4 days")
     return (
         events.groupBy("member_id", week.alias("week"))
@@ -164,7 +165,7 @@ def weekly_activity_watermarked(stream_rows: DataFrame, lateness: str = "14 days
         )
         .select(
             "member_id",
-            F.col("week.start").cast("date").alias("week_start"),
+            F.date_from_unix_date((F.unix_seconds("week.start") / 86400).cast("int")).alias("week_start"),
             "sessions",
             "minutes",
             "calories",

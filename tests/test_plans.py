@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from fitlake.operators import reports
+from fitlake.plans import etl
 from fitlake.plans import queries as q
 
 
@@ -48,9 +50,23 @@ def test_required_columns_are_pushed_to_the_scan(spark, small_dir):
     assert "IsNotNull(weight_kg), IsNotNull(height_cm)" in plan
 
 
-def test_trainer_roster_is_broadcast(spark, small_dir):
-    plan = _plan(q.trainer_performance(spark, small_dir))
-    assert "BroadcastExchange" in plan
+def test_trainers_are_not_forced_into_a_broadcast(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Broadcast" not in _plan(q.trainer_performance(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_strict_refresh_writes_nothing_on_a_bad_height(spark, small_dir, tmp_path):
+    members = q.prepare_members(spark, small_dir)
+    assert reports.invalid_heights(members).count() > 0
+    with pytest.raises(Exception, match="height_cm"):
+        reports.invalid_heights(members, strict=True).count()
+    with pytest.raises(ValueError, match="height_cm"):
+        etl.run_pipeline(spark, small_dir, str(tmp_path / "out"), strict_heights=True)
+    assert not (tmp_path / "out").exists()
 
 
 def test_member_totals_are_aggregated_before_the_member_join(spark, small_dir):

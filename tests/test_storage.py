@@ -13,7 +13,7 @@ from fitlake.plans import incremental as inc
 from fitlake.plans import queries as q
 from fitlake.schemas import MEMBERS_RULE, STORED_SCHEMAS, WORKOUTS_RULE
 from fitlake.sources import catalog
-from fitlake.sources.tables import read_csv, read_raw, read_stored, write_csv
+from fitlake.sources.tables import read_csv, read_raw, read_raw_as, read_stored, write_csv
 from fitlake.streaming import ingest, jobs
 
 
@@ -99,6 +99,43 @@ def test_merge_is_independent_of_split_and_order(spark, odd_dir):
         assert _same(inc.read_current(spark, table), expected)
 
 
+def test_raw_csv_may_be_one_file_or_a_folder(spark, odd_dir):
+    raw, root = read_raw(spark, odd_dir, "trainers"), _scratch()
+    write_csv(raw, f"{root}/folder/trainers")
+    os.makedirs(f"{root}/file")
+    raw.toPandas().to_csv(f"{root}/file/trainers.csv", index=False)
+    for layout in ("folder", "file"):
+        assert _same(read_raw_as(spark, f"{root}/{layout}", "trainers", "csv"), raw)
+
+
+def test_later_calls_add_their_batches(spark, odd_dir):
+    raw = read_raw(spark, odd_dir, "workout_logs")
+    root = _scratch()
+    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order, buckets=8)
+    for batch in _split(raw, 2):
+        inc.merge_batches(spark, table, [batch], f"{root}/s", cleaning.workout_rows)
+    assert _same(inc.read_current(spark, table), cleaning.prepare_workouts(raw))
+
+
+def test_a_new_stream_over_a_stored_table_adds_its_rows(spark, odd_dir):
+    raw = read_raw(spark, odd_dir, "workout_logs")
+    root = _scratch()
+    for i, part in enumerate(_split(raw, 2)):
+        part.write.parquet(f"{root}/in{i}/workout_logs.parquet")  # a folder of part files
+        source = ingest.raw_stream(spark, f"{root}/in{i}/workout_logs.parquet", "workout_logs")
+        table = jobs.workouts_table(root)
+        writer = ingest.batch_writer(table, cleaning.workout_rows, f"{root}/_staging")
+        ingest.run_until_caught_up(source, writer, f"{root}/_checkpoint{i}")
+    assert _same(inc.read_current(spark, table), cleaning.prepare_workouts(raw))
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir):
+    raw = read_raw(spark, odd_dir, "workout_logs")
+    root = _scratch()
+    raw.repartition(3).write.parquet(f"{root}/workout_logs.parquet")
+    assert _same(jobs.stream_workout_ingest(spark, root), cleaning.prepare_workouts(raw))
+
+
 def test_summary_refresh_equals_full_summary(spark, odd_dir):
     raw = read_raw(spark, odd_dir, "workout_logs")
     root = _scratch()
@@ -186,10 +223,10 @@ def test_summary_survives_a_stop_between_merge_and_refresh(spark, odd_dir):
         "partial_path": f"{root}/p",
         "summary_path": f"{root}/summary",
     }
-    inc.merge_batches(spark, table, batches[:-1], f"{root}/s", cleaning.workout_rows, **rollup)
+    inc.merge_batches(spark, table, batches[:-1], f"{root}/s", cleaning.workout_rows, run_id="batch", **rollup)
     # The last batch is merged, then the job stops before its summary refresh.
     inc.merge_batch(spark, table, cleaning.workout_rows(batches[-1]), "batch-000002", f"{root}/s")
     # Rerunning the whole sequence replays finished merges and completes the refresh.
-    inc.merge_batches(spark, table, batches, f"{root}/s", cleaning.workout_rows, **rollup)
+    inc.merge_batches(spark, table, batches, f"{root}/s", cleaning.workout_rows, run_id="batch", **rollup)
     expected = summaries.workout_summary(cleaning.prepare_workouts(raw))
     assert _same(inc.read_summary(spark, f"{root}/summary").select(*expected.columns), expected)
