@@ -113,7 +113,7 @@ def _bands(hashed: DataFrame, step: int, *names: str) -> DataFrame:
     def least(band: int) -> Column:
         return F.array_min(F.transform("window", lambda h: F.xxhash64(h, F.lit(band))))
 
-    return each.select(*names, F.posexplode(F.array(*map(least, range(BANDS)))).alias("band", "low")).distinct()
+    return each.select(*names, F.posexplode(F.array(*map(least, range(BANDS)))).alias("band", "low"))
 
 
 def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -134,7 +134,7 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_con
     hashed = saved(_hashed(texts, "doc_id").filter(shared), "shingles")
     found = (
         _bands(hashed, WINDOW // 2, "doc_id")
-        .join(F.broadcast(_bands(known, 1, "notice")), ["band", "low"])
+        .join(F.broadcast(_bands(known, 1, "notice").distinct()), ["band", "low"])
         .select("doc_id", "notice")
         .distinct()
     )
