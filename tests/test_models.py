@@ -51,7 +51,9 @@ def test_calories_model_beats_plan_means(spark, mid_dir):
 def test_segments_cover_every_member(spark, small_dir):
     seg = q.member_segments_kmeans(spark, small_dir)
     assert seg.count() == q.prepare_members(spark, small_dir).count()
-    assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+    sizes = {r["segment"]: r["count"] for r in seg.groupBy("segment").count().collect()}
+    assert set(sizes) == {0, 1, 2, 3}
+    assert min(sizes.values()) >= 0.02 * seg.count(), "a segment of a few outliers"
 
 
 def test_intensity_filling(spark, small_dir):
@@ -64,6 +66,16 @@ def test_intensity_filling(spark, small_dir):
     assert all(r["intensity"].strip().lower() == r["filled_intensity"].lower() for r in norm)
 
 
+def test_hidden_intensities_are_recovered(spark, mid_dir):
+    workouts = q.prepare_workouts(spark, mid_dir)
+    # Official labels of every fifth row are hidden for the test.
+    known = F.col("intensity").isin("Low", "Medium", "High") & held_out("log_id")
+    hidden = workouts.withColumn("intensity", F.when(~known | known.isNull(), F.col("intensity")))
+    filled = models.intensity_filled(hidden).select("log_id", "filled_intensity")
+    right = workouts.filter(known).join(filled, "log_id").agg(F.avg((F.col("intensity") == F.col("filled_intensity")).cast("int")))
+    assert right.first()[0] >= 0.85
+
+
 def test_churn_risk_is_a_probability(spark, small_dir):
     risk = q.member_churn_model(spark, small_dir)
     assert risk.count() > 0
@@ -84,6 +96,42 @@ def test_entry_anomalies_on_made_up_history(spark):
     assert not any(k.startswith("L") and k not in ("L8", "L9") for k, _ in got)
 
 
+def test_wrong_units_on_made_up_members(spark):
+    # Made-up members of ordinary build, one weighed in pounds and one measured in metres.
+    rows = [(f"M{i}", 60.0 + i % 30, 165.0 + i % 15) for i in range(300)] + [("LB", 154.0, 175.0), ("METRE", 70.0, 1.75)]
+    members = spark.createDataFrame(rows, "member_id string, weight_kg double, height_cm double")
+    got = {(r["member_id"], r["reason"]) for r in models._wrong_units(members).collect()}
+    assert got == {("LB", "pounds_for_kg"), ("METRE", "metres_for_cm")}
+    assert models._wrong_units(members.limit(0)).count() == 0
+
+
+def _people(spark):
+    # Made-up registrations: one person five times, spelled differently, and others between them.
+    rows = [
+        ("A1", "Zoë  Adams", 30, 70.0, 175.0),
+        ("A2", "zoe adams", 31, 72.5, 176.0),
+        ("A3", "Zoe Adms", 30, 70.0, 175.0),
+        ("A4", "ZOE ADASM", None, 71.0, 175.0),
+        ("A5", "Zoe Adams", 30, 70.0, 175.0),
+        ("B1", "Zoe Adams", 30, 71.0, 190.0),
+        ("B2", "Zoe Adams", 45, 70.0, 175.0),
+        ("C1", "湊 北浜", 25, 60.0, 160.0),
+        ("C2", "湊北浜", 25, 60.0, 160.0),
+        ("D1", "湊 西浜", 25, 60.0, 160.0),
+        ("E1", None, 25, 60.0, 160.0),
+        ("E2", None, 25, 60.0, 160.0),
+    ]
+    return spark.createDataFrame(rows, "member_id string, name string, age int, weight_kg double, height_cm double")
+
+
+def test_people_are_found_across_spellings_and_scripts(spark):
+    got = {r["member_id"]: (r["person_id"], r["registrations"]) for r in models.person_groups(_people(spark)).collect()}
+    # An unknown age matches any, so B2 joins through A4.
+    zoe = {m: ("A1", 6) for m in ("A1", "A2", "A3", "A4", "A5", "B2")}
+    assert got == zoe | {"B1": ("B1", 1), "C1": ("C1", 2), "C2": ("C1", 2), "D1": ("D1", 1), "E1": ("E1", 1), "E2": ("E2", 1)}
+    assert models.person_groups(_people(spark).limit(0)).count() == 0
+
+
 def test_near_duplicates_on_made_up_registrations(spark):
     # Made-up registrations: the same person twice with accents and spacing changed.
     rows = [
@@ -116,6 +164,8 @@ def test_rebalance_evens_out_load(spark, mid_dir):
     spread_before = (before["load"] - before["target"]).abs().sum()
     spread_after = (after - before["target"]).abs().sum()
     assert spread_after < spread_before
+    assert ((after - before["target"]).abs() <= (before["load"] - before["target"]).abs() + 1e-9).all()
+    assert spread_after < 0.3 * spread_before
     spec = before["specialization"]
     assert all(spec[r.from_trainer] == spec[r.to_trainer] == r.specialization for r in moved.itertuples())
 

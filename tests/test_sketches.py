@@ -66,10 +66,10 @@ def test_heavy_hitters_on_made_up_skew(spark):
     # Made-up ids: one id holds a third of all rows, the rest are unique.
     rows = [("HOT",)] * 3000 + [(f"id{i}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "member_id string").repartition(7)
-    got = sketches.heavy_hitters(df, "member_id", counters=50).collect()
+    got = sketches.heavy_hitters(df, "member_id", counters=2000).collect()
     assert [(r["member_id"], r["est_sessions"]) for r in got][0][0] == "HOT"
     assert len(got) == 1
-    assert abs(got[0]["est_sessions"] - 3000) <= 9000 / 51
+    assert abs(got[0]["est_sessions"] - 3000) <= 9000 * 3.5 / 2000
 
 
 def test_hash_sample_is_repeatable_across_partitionings(spark, mid_dir):
