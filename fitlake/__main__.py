@@ -5,6 +5,8 @@ Examples (also work as ``spark-submit fitlake/__main__.py ...``)::
     python -m fitlake refresh /data/raw /data/processed
     python -m fitlake refresh /data/raw-csv /data/processed --raw-format csv
     python -m fitlake reports /data/processed /data/reports --database gym
+    python -m fitlake stored /data/processed --report top_members
+    python -m fitlake stored /data/processed --sql "SELECT count(*) FROM members"
     python -m fitlake query trainer_ranking /data/raw --show 20
     python -m fitlake query weekly_member_activity /data/raw --out /data/weekly
 """
@@ -44,6 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("stored_root")
     rep.add_argument("out_root")
     rep.add_argument("--database", default="fitlake")
+    ask = sub.add_parser("stored", help="answer one report or SQL statement from the stored tables")
+    ask.add_argument("stored_root")
+    what = ask.add_mutually_exclusive_group(required=True)
+    what.add_argument("--report", choices=etl.REPORTS)
+    what.add_argument("--sql", help="a statement with bare table names")
+    ask.add_argument("--database", default="fitlake")
     one = sub.add_parser("query", help="run one named query over a folder of raw tables")
     one.add_argument("name", choices=sorted(_named_queries()))
     one.add_argument("raw_root")
@@ -57,6 +65,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports":
         catalog.register_tables(spark, args.database, args.stored_root)
         etl.run_reports(spark, args.database, args.out_root).show()
+    elif args.command == "stored":
+        catalog.register_tables(spark, args.database, args.stored_root)
+        answer = etl.stored_report(spark, args.database, args.report) if args.report else catalog.query(spark, args.database, args.sql)
+        answer.show(truncate=False)
     else:
         result = _named_queries()[args.name](spark, args.raw_root)
         if args.out:

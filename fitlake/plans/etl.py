@@ -4,9 +4,9 @@
 writes the three cleaned tables, then builds the four summaries from the
 written parquet (not from the raw plan again), so the expensive cleaning and
 deduplication shuffle runs once per table. Every table is written with
-``overwrite`` through Spark's job commit: a run stopped part-way leaves each
-table either in its old or its new complete state, and simply running the job
-again converges to the same seven tables as one clean run.
+``overwrite``, which removes the old files first: after a run stopped during a
+write that table is incomplete, and running the job again converges to the same
+seven tables as one clean run.
 """
 
 from __future__ import annotations
@@ -35,6 +35,14 @@ REPORTS = (
 )
 
 
+class ImpossibleHeights(ValueError):
+    """A strict refresh was refused; ``count`` members have a height of zero or below."""
+
+    def __init__(self, count: int):
+        super().__init__(f"height_cm of {count} members is zero or below; nothing was written")
+        self.count = count
+
+
 def _counted_write(df: DataFrame, path: str) -> int:
     """Write parquet at ``path`` (replacing it) and return the rows written.
 
@@ -78,9 +86,9 @@ def run_pipeline(
         "diet_logs": lambda: cleaning.prepare_diet(raw("diet_logs")),
     }
     if strict_heights:
-        worst = reports.invalid_heights(cleaned["members"]()).orderBy("member_id").first()
-        if worst:
-            raise ValueError(f"height_cm of member {worst['member_id']} is {worst['height_cm']}; nothing was written")
+        impossible = reports.invalid_heights(cleaned["members"]()).count()
+        if impossible:
+            raise ImpossibleHeights(impossible)
     for name, build in cleaned.items():
         if name in wanted:
             counts[name] = _counted_write(build(), f"{out_root}/{name}")
@@ -138,6 +146,13 @@ def build_reports(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     }
 
 
+def stored_report(spark: SparkSession, db: str, name: str) -> DataFrame:
+    """One of the eight reports, by name, over the cataloged tables of ``db``."""
+    if name not in REPORTS:
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
+    return build_reports(spark, db)[name]
+
+
 def export_report(df: DataFrame, root: str, name: str) -> int:
     """Export one report as headed CSV at ``<root>/<name>`` (replacing it); return its rows.
 

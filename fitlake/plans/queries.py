@@ -8,6 +8,7 @@ recomputed from the raw tables alone.
 
 from __future__ import annotations
 import uuid
+from datetime import date
 from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from fitlake.operators import (
     sketches,
     summaries,
     transitions,
+    trends,
 )
 from fitlake.plans import etl
 from fitlake.plans.gym import GymData
@@ -352,6 +354,30 @@ def table_sql_plan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.query(spark, db, PLAN_COUNTS_SQL)
 
 
+# Spark SQL over stored tables: how people of each BMI category train.
+TRAINING_BY_BMI_SQL = """
+SELECT m.bmi_category, w.workout_plan, count(DISTINCT m.member_id) AS members, sum(w.total_sessions) AS total_sessions
+FROM members m JOIN workout_summary w ON m.member_id = w.member_id GROUP BY m.bmi_category, w.workout_plan
+"""
+
+
+def query_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh once, then answer a statement from the stored tables alone: training by BMI category and plan."""
+    out = _refreshed(spark, data_dir)
+    db = _database_name()
+    catalog.register_tables(spark, db, out, location=f"{out}/_catalog")
+    return catalog.query(spark, db, TRAINING_BY_BMI_SQL)
+
+
+def strict_height_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full refresh in strict mode, and whether it was published or refused for impossible heights."""
+    try:
+        outcome = ("published", 0, etl.run_pipeline(spark, data_dir, new_folder(spark, "warehouse"), strict_heights=True).count())
+    except etl.ImpossibleHeights as refusal:
+        outcome = ("refused", refusal.count, 0)
+    return spark.createDataFrame([outcome], "status string, bad_heights bigint, tables_replaced int")
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, register, run the eight reports by table name and export each as CSV."""
     out = _refreshed(spark, data_dir)
@@ -463,6 +489,28 @@ def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.near_duplicate_members(GymData(spark, data_dir).members)
 
 
+def person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A person id for every registration, here and at other branches."""
+    gym = GymData(spark, data_dir)
+    branches = cleaning.prepare_members(gym.raw("branch_members"))
+    return models.person_groups(gym.members.unionByName(branches))
+
+
+def monthly_membership_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who started, carried on, came back and dropped out, per month."""
+    return trends.monthly_membership_movement(GymData(spark, data_dir).workouts)
+
+
+def monthly_sessions_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sessions from report to report, as late logs came in."""
+    return trends.monthly_sessions_as_reported(GymData(spark, data_dir).raw("workout_deliveries"))
+
+
+def weekly_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per plan expected in the eight weeks from 5 May 2025, beside what came."""
+    return trends.weekly_session_forecast(GymData(spark, data_dir).workouts, date(2025, 5, 5))
+
+
 def trainer_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members to move between trainers of a specialization to even out session load."""
     gym = GymData(spark, data_dir)
@@ -527,6 +575,19 @@ TABLE_SQL_PLAN_COUNTS_SQL = (
     "SELECT workout_plan, count(*) AS n FROM clean_workouts GROUP BY workout_plan"
 )
 
+QUERY_STORED_TABLES_SQL = f"""
+WITH {cleaning.CLEAN_MEMBERS_CTE}, {cleaning.CLEAN_WORKOUTS_CTE}
+SELECT m.bmi_category, w.workout_plan, count(DISTINCT m.member_id) AS members, count(*) AS total_sessions
+FROM clean_members m JOIN clean_workouts w ON m.member_id = w.member_id GROUP BY 1, 2
+"""
+
+STRICT_HEIGHT_REFRESH_SQL = f"""
+WITH {cleaning.CLEAN_MEMBERS_CTE}, bad AS (SELECT count(*) AS n FROM clean_members WHERE height_cm <= 0)
+SELECT CASE WHEN n > 0 THEN 'refused' ELSE 'published' END AS status, n AS bad_heights,
+       CASE WHEN n > 0 THEN 0 ELSE 7 END AS tables_replaced
+FROM bad
+"""
+
 REPORT_SUITE_SQL = f"""
 WITH {_STORED_COUNTS_CTE}
 SELECT 'bmi_distribution' AS report_name, count(DISTINCT bmi_category) AS row_count FROM clean_members

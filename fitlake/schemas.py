@@ -21,8 +21,13 @@ RAW_SCHEMAS: dict[str, str] = {
         "diet_id string, member_id string, log_date string, meal_type string, "
         "calories_intake int, protein_g int, carbs_g int, fat_g int"
     ),
+    # Deliveries of workout rows; only what reports need.
+    "workout_deliveries": "delivered_at timestamp, log_id string, member_id string, workout_date string",
 }
 
+# Registrations at other branches look like those of the main one.
+RAW_SCHEMAS["branch_members"] = RAW_SCHEMAS["members"]
+
 RAW_TABLES = ("trainers", "members", "workout_logs", "diet_logs")
 
 

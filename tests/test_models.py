@@ -177,3 +177,13 @@ def test_name_key_folds_accents(spark):
     df = spark.createDataFrame([("Zoë  Ádams",), ("Jiří Dvořák",), ("O'Neil-Smith",)], "name string")
     got = [r[0] for r in df.select(_name_key("name")).collect()]
     assert got == ["zoeadams", "jiridvorak", "oneilsmith"]
+
+
+def test_forecast_keeps_up_with_the_recent_mean(spark, mid_dir):
+    rows = q.weekly_session_forecast(spark, mid_dir).toPandas()
+    assert len(rows) == 56 and (rows["forecast"] >= 0).all()
+    first = F.lit("2025-05-05").cast("date")
+    before = q.prepare_workouts(spark, mid_dir).filter(F.col("workout_date").between(F.date_sub(first, 182), F.date_sub(first, 1)))
+    means = {r["workout_plan"]: r["count"] / 26 for r in before.groupBy("workout_plan").count().collect()}
+    naive = (rows["actual"] - rows["workout_plan"].map(means)).abs().sum()
+    assert (rows["actual"] - rows["forecast"]).abs().sum() <= 1.1 * naive
