@@ -1,23 +1,10 @@
-"""Reading corpus tables and saving intermediate results where every executor can read them."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitlake.plans.workspace import new_folder
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as parquet in ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` computed once, written under the shared checkpoint folder and read back.
-
-    Cuts the lineage, so a lost executor costs one reread and not a rerun of
-    everything before.
-    """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
