@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -230,3 +231,13 @@ def test_summary_survives_a_stop_between_merge_and_refresh(spark, odd_dir):
     inc.merge_batches(spark, table, batches, f"{root}/s", cleaning.workout_rows, run_id="batch", **rollup)
     expected = summaries.workout_summary(cleaning.prepare_workouts(raw))
     assert _same(inc.read_summary(spark, f"{root}/summary").select(*expected.columns), expected)
+
+
+def test_a_bucket_left_without_dated_rows_keeps_no_old_partials(spark):
+    # Made-up log: a later batch replaces the only dated row with an undated one of another member.
+    root = _scratch()
+    table = inc.KeyedTable(f"{root}/t", "log_id", ("member_id",), buckets=1)
+    schema = "log_id string, member_id string, workout_date date, calories_burned int"
+    batches = [spark.createDataFrame([row], schema) for row in (("L1", "B", dt.date(2025, 1, 1), 300), ("L1", "A", None, 300))]
+    inc.merge_batches(spark, table, batches, f"{root}/s", lambda df: df, rollup=inc.WORKOUT_DAY_ROLLUP, partial_path=f"{root}/p")
+    assert inc.summary_from_partials(spark, inc.WORKOUT_DAY_ROLLUP, f"{root}/p").count() == 0
