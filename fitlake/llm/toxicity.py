@@ -4,8 +4,10 @@ Texts are folded first: look-alike letters of other scripts, digits and symbols
 written for letters become plain lower-case letters, everything else a space.
 The lexicon is learned from labelled documents. A word counts once per document
 that brings it in a new company (after another word than before), so copies of
-one toxic document do not make all of its words toxic. Two-word phrases that
-occur in harmless documents only are exceptions and do not count.
+one toxic document do not make all of its words toxic. Where words of a common stem
+tell more together than any of them alone, the stem is a term too, written with a
+star; so inflected and compound forms never seen before are found. Two-word phrases
+that occur in harmless documents only are exceptions and do not count.
 
 A document's score is a logistic function of its strongest term, the sum of its
 terms, that sum by length, and its length, fitted on labelled documents that the
@@ -39,6 +41,9 @@ SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 #: Phrases in which a term is harmless, whatever was learned.
 HARMLESS_PHRASES = ("clown fish", "trash can", "trash bin", "white trash bag", "sore loser rule", "idiot proof")
 
+#: Letters of the shortest stem.
+MIN_STEM = 4
+
 #: At most this many labelled documents are used to learn from.
 TRAINING_DOCUMENTS = 12_000
 
@@ -65,7 +70,9 @@ class Lexicon:
     def __init__(self, terms: dict[str, float], phrases: Sequence[str] = ()):
         self.automaton = ahocorasick.Automaton()
         for term, weight in terms.items():
-            self.automaton.add_word(f" {term} ", (len(term), weight))
+            # A stem ends inside a word; its match is reported one character earlier than that of a word.
+            stem = term.endswith("*")
+            self.automaton.add_word(f" {term[:-1]}" if stem else f" {term} ", (len(term) - 2 * stem, weight))
         for phrase in phrases:
             self.automaton.add_word(f" {phrase} ", (len(phrase), None))
         if len(self.automaton):
@@ -80,6 +87,8 @@ class Lexicon:
                 (harmless if weight is None else hits).append((end - size, end, weight))
         for start, end, _ in harmless:
             hits = [h for h in hits if h[0] < start or h[1] > end]
+        # A word and its stems begin at the same place: the heaviest counts.
+        hits = list({h[0]: h for h in sorted(hits, key=lambda h: h[2])}.values())
         words = max(1, folded.count(" ") - 1)
         total = sum(h[2] for h in hits)
         return (
@@ -92,7 +101,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned terms with their weights, harmless phrases, and the logistic function's weights (constant last)."""
+    """Learned terms (words, and stems ending in a star) with their weights, harmless phrases, and the logistic function's weights (constant last)."""
 
     terms: dict[str, float]
     phrases: tuple[str, ...]
@@ -122,6 +131,16 @@ def _companies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "toxic", "word", "before"])
 
 
+def _with_useful_stems(found: dict[str, float]) -> dict[str, float]:
+    """``found`` without stems that weigh no more than a longer term they begin."""
+    longer: dict[str, float] = {}
+    for term, weight in found.items():
+        for size in range(MIN_STEM, len(term.rstrip("*"))):
+            stem = f"{term[:size]}*"
+            longer[stem] = max(longer.get(stem, 0.0), weight)
+    return {t: w for t, w in found.items() if not t.endswith("*") or w > longer.get(t, 0.0)}
+
+
 def learn(
     docs: DataFrame,
     labels: DataFrame,
@@ -133,7 +152,7 @@ def learn(
 
     Learns from at most ``max_documents`` labelled documents, chosen by a hash of
     their id: three quarters for the lexicon, the rest for the logistic function.
-    Terms need ``min_documents`` toxic documents of their own. Without labels, or
+    Words need ``min_documents`` toxic documents of their own, stems twice as many. Without labels, or
     with labels of one kind only, every score is near that kind's share.
     """
     chosen = (
@@ -159,16 +178,20 @@ def learn(
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     base = min(max(share, 0.01), 0.99)
     odds = base / (1 - base)
-    bad, good = F.count_distinct("bad"), F.count_distinct("good")
+    words = pairs.groupBy("word").agg(F.count_distinct("bad").alias("bad"), F.count_distinct("good").alias("good"))
+    sizes = F.when(F.length("word") > MIN_STEM, F.sequence(F.lit(MIN_STEM), F.length("word") - 1))
+    stems = F.transform(sizes, lambda n: F.concat(F.substring(F.col("word"), F.lit(1), n), F.lit("*")))
+    counted = words.select(F.explode(F.concat(F.array("word"), F.coalesce(stems, F.array().cast("array<string>")))).alias("term"), "bad", "good")
     # Ten imaginary documents with the overall share of toxic ones keep rare words near weight zero.
-    weight = F.log((bad + 10 * base) / (good + 10 * (1 - base)) / odds)
-    terms = {
-        r["word"]: r["weight"]
-        for r in pairs.groupBy("word")
-        .agg(weight.alias("weight"), bad.alias("bads"))
-        .filter((F.col("bads") >= min_documents) & (F.col("weight") >= min_weight))
+    weight = F.log((F.sum("bad") + 10 * base) / (F.sum("good") + 10 * (1 - base)) / odds)
+    needed = F.when(F.col("term").endswith("*"), 2 * min_documents).otherwise(min_documents)
+    terms = _with_useful_stems({
+        r["term"]: r["weight"]
+        for r in counted.groupBy("term")
+        .agg(weight.alias("weight"), F.sum("bad").alias("bads"))
+        .filter((F.col("bads") >= needed) & (F.col("weight") >= min_weight))
         .collect()
-    }
+    })
     found = pairs.filter("bad IS NULL AND before <> ''").filter(F.col("word").isin(list(terms))).filter(F.col("goods") >= 3)
     phrases = tuple(sorted({f"{r['before']} {r['word']}" for r in found.select("before", "word").collect()} | set(HARMLESS_PHRASES)))
     lexicon = Lexicon(terms, phrases)
