@@ -61,13 +61,14 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     path: list[str] = []
     framed: list[bool] = [False]
     text: list[str] = []
+    framed_paragraph = False
     at = 0
 
     def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
         whole = " ".join("".join(text).split())
         text.clear()
         if whole:
-            yield tuple(path), framed[-1], whole
+            yield tuple(path), framed[-1] or framed_paragraph, whole
 
     while True:
         found = _MARKUP.search(html, at)
@@ -83,6 +84,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                 text.append(" ")
             continue
         yield from flush()
+        framed_paragraph = False
         if closing:
             if any(p.split(".")[0] == name for p in path):
                 while path.pop().split(".")[0] != name:
@@ -93,10 +95,13 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if name in VOID_ELEMENTS or attributes.endswith("/") or name in ("p", "html"):
+        if name in VOID_ELEMENTS or attributes.endswith("/") or name == "html":
             continue
         marks = [(k.lower(), v.strip("\"'").lower()) for k, v in _MARKS.findall(attributes)] if attributes else []
         frame = name in FRAME_ELEMENTS or any(not FRAME_WORDS.isdisjoint(_SPLIT.split(v)) for _, v in marks)
+        if name == "p":  # ends with the next block, closed or not
+            framed_paragraph = frame
+            continue
         kind = next((f".{v.split()[0]}" for k, v in marks if k == "class" and v.split()), "")
         path.append(name + kind)
         framed.append(framed[-1] or (frame and name != "body"))

@@ -77,11 +77,6 @@ def _short_lines(text: str) -> Column:
     return F.transform(short, lambda w: F.xxhash64(F.array_join(w, " ")))
 
 
-def _once(value: Column) -> Column:
-    """``value`` as a generated column, which the optimizer does not compute anew for each use."""
-    return F.explode(F.array(value))
-
-
 def _split(texts: DataFrame, *names: str) -> DataFrame:
     """``texts`` with ``words``; null texts have none."""
     filled = texts.select(*names, F.coalesce("text", F.lit("")).alias("text"))

@@ -9,7 +9,7 @@ from fitlake.llm import chat_format, html_extraction, vector_search
 PAGE = (
     "<!DOCTYPE html><html><head><title>T {i}</title><style>p{{}}</style></head><body><nav><a href='/'>Home</a></nav>"
     "<div class='cookie-notice'>We use cookies</div><div class='content'><h1>Title {i}</h1><p>First &amp; <b>bold</b>\n text {i}"
-    "<p>Second<br>line<script>var t='</p>';</script></p><div class='comments'><p>Nice!</p></div></div>"
+    "<p class='advert big'>Buy <b>now</b><p>Second<br>line<script>var t='</p>';</script></p><div class='comments'><p>Nice!</p></div></div>"
     "<aside>Side {i}</aside><form>Mail <input></form><footer>&copy; {i}</footer></body></html>"
 )
 
