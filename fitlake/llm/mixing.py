@@ -59,7 +59,7 @@ def _train(docs: DataFrame, labelled: DataFrame, domains: list[str], max_documen
 
     rows = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .join(chosen, "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .select("domain", "text")
         .mapInPandas(run, "domain string, x binary")
         .collect()
