@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("raw_root")
     refresh.add_argument("out_root")
     refresh.add_argument("--raw-format", choices=["parquet", "csv"], default="parquet")
+    refresh.add_argument("--one-line-values", action="store_true", help="CSV values hold no line breaks, so large files can be split")
     refresh.add_argument("--strict-heights", action="store_true", help="write nothing if a member's height is impossible")
     rep = sub.add_parser("reports", help="register stored tables and export the eight reports as CSV")
     rep.add_argument("stored_root")
@@ -61,7 +62,14 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"fitlake-{args.command}").getOrCreate()
     if args.command == "refresh":
-        etl.run_pipeline(spark, args.raw_root, args.out_root, raw_format=args.raw_format, strict_heights=args.strict_heights).show()
+        etl.run_pipeline(
+            spark,
+            args.raw_root,
+            args.out_root,
+            raw_format=args.raw_format,
+            strict_heights=args.strict_heights,
+            multi_line=not args.one_line_values,
+        ).show()
     elif args.command == "reports":
         catalog.register_tables(spark, args.database, args.stored_root)
         etl.run_reports(spark, args.database, args.out_root).show()

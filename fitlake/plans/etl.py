@@ -60,12 +60,13 @@ def run_pipeline(
     tables: Iterable[str] | None = None,
     raw_format: str = "parquet",
     strict_heights: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Full refresh: four raw tables in, seven cleaned and summary tables written.
 
     Raw tables are ``<raw_root>/<name>.parquet`` or, with ``raw_format="csv"``,
     headed CSV files ``<raw_root>/<name>.csv`` or folders ``<raw_root>/<name>``; both are read with declared
-    types. ``tables`` limits the run to some of the seven outputs (all by
+    types. Pass ``multi_line=False`` for CSV without line breaks inside values: large files are then split. ``tables`` limits the run to some of the seven outputs (all by
     default); summaries whose cleaned input is not rewritten read the stored one.
     With ``strict_heights`` nothing is written, and the run fails, if a member's
     height is zero or negative. Returns one row per written table: table_name, row_count.
@@ -74,7 +75,7 @@ def run_pipeline(
     counts: dict[str, int] = {}
 
     def raw(name: str) -> DataFrame:
-        return read_raw_as(spark, raw_root, name, raw_format)
+        return read_raw_as(spark, raw_root, name, raw_format, multi_line)
 
     logged = audits.raw_row_counts({t: raw(t) for t in ("members", "workout_logs", "diet_logs")})
     for row in logged.collect():
@@ -101,7 +102,7 @@ def run_pipeline(
         "workout_summary": lambda: summaries.workout_summary(stored("workout_logs")),
         "peak_hours": lambda: summaries.monthly_plan_sessions(stored("workout_logs")),
         "trainer_performance": lambda: summaries.trainer_performance(
-            stored("workout_logs"), stored("members"), read_raw_as(spark, raw_root, "trainers", raw_format)
+            stored("workout_logs"), stored("members"), raw("trainers")
         ),
     }
     for name, build in summary_builders.items():

@@ -26,14 +26,14 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_parquet_path(root, name))
 
 
-def read_raw_as(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_as(spark: SparkSession, root: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Read raw table ``name`` from ``root`` as ``<name>.parquet``, or as headed CSV:
-    a file ``<name>.csv`` or a folder ``<name>``.
+    a file ``<name>.csv`` or a folder ``<name>`` (``multi_line`` as in ``read_csv``).
     """
     if fmt == "parquet":
         return read_raw(spark, root, name)
     if fmt == "csv":
-        return read_csv(spark, os.path.join(root, f"{{{name},{name}.csv}}"), RAW_SCHEMAS[name])
+        return read_csv(spark, os.path.join(root, f"{{{name},{name}.csv}}"), RAW_SCHEMAS[name], multi_line=multi_line)
     raise ValueError(f"unknown raw format {fmt!r}")
 
 
@@ -68,18 +68,20 @@ def read_csv(
     path: str,
     ddl: str | None = None,
     infer: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headed CSV files.
 
     With ``ddl``, every column is read as text by header name and then cast to
     the declared type by name. Without it, ``infer`` chooses Spark's type
     inference (one extra pass over the data) or all-text columns. An unquoted
-    empty field reads as null and a quoted one as empty text; quoted values
-    may span lines; leading and trailing spaces are kept.
+    empty field reads as null and a quoted one as empty text; leading and
+    trailing spaces are kept. Quoted values may span lines, so a file is read by
+    one task; without ``multi_line`` they may not, and large files are split.
     """
     reader = (
         spark.read.option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("escape", '"')
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", "false")
