@@ -3,10 +3,10 @@
 ``run_pipeline`` reads the four raw tables with declared schemas, cleans and
 writes the three cleaned tables, then builds the four summaries from the
 written parquet (not from the raw plan again), so the expensive cleaning and
-deduplication shuffle runs once per table. Every table is written with
-``overwrite``, which removes the old files first: after a run stopped during a
-write that table is incomplete, and running the job again converges to the same
-seven tables as one clean run.
+deduplication shuffle runs once per table. A table is
+replaced only once its new files are complete, so a run that fails leaves every
+table old or new, and running the job again gives the same seven tables as one
+clean run.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitlake.operators import audits, cleaning, reports, summaries
 from fitlake.schemas import RAW_SCHEMAS, STORED_TABLES
-from fitlake.sources.tables import read_csv, read_raw_as, read_stored, write_csv
+from fitlake.sources.tables import read_csv, read_raw_as, read_stored, replace_table, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def _counted_write(df: DataFrame, path: str) -> int:
     The count is read back from the written files' footers, which costs no
     scan of the data.
     """
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path)
     return df.sparkSession.read.parquet(path).count()
 
 

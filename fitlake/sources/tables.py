@@ -9,6 +9,7 @@ cannot shift values into the wrong field.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,15 +116,31 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as unpartitioned parquet at ``<root>/<name>``, replacing it.
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as parquet at ``path`` in place of what is there.
 
-    Returns the table folder. Spark writes through a job-level commit, so a
-    reader never sees a half-written table after a successful write, and a
-    rerun after a failed write replaces whatever the failed attempt left.
+    The new files are written beside the table and moved in once they are all
+    there, so a job that fails while computing or writing leaves the old table as
+    it was. Only a stop during the moves needs a rerun.
     """
+    spark = df.sparkSession
+    root, name = os.path.split(path.rstrip("/"))
+    staged = f"{root}/_new-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new = hadoop.Path(staged)
+    files = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+    for part in files.globStatus(hadoop.Path(f"{staged}/part-*")):
+        if not files.rename(part.getPath(), hadoop.Path(path, part.getPath().getName())):
+            raise OSError(f"could not move {part.getPath()} to {path}")
+    files.delete(new, True)
+
+
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as unpartitioned parquet at ``<root>/<name>``, replacing it; return the folder."""
     path = os.path.join(root, name)
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path)
     return path
 
 

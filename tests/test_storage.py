@@ -6,15 +6,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fitlake.operators import audits, cleaning, summaries
 from fitlake.plans import etl
 from fitlake.plans import incremental as inc
 from fitlake.plans import queries as q
-from fitlake.schemas import MEMBERS_RULE, STORED_SCHEMAS, WORKOUTS_RULE
+from fitlake.schemas import MEMBERS_RULE, RAW_TABLES, STORED_SCHEMAS, WORKOUTS_RULE
 from fitlake.sources import catalog
-from fitlake.sources.tables import read_csv, read_raw, read_raw_as, read_stored, write_csv
+from fitlake.sources.tables import read_csv, read_raw, read_raw_as, read_stored, replace_table, write_csv
 from fitlake.streaming import ingest, jobs
 
 
@@ -100,6 +101,45 @@ def test_merge_is_independent_of_split_and_order(spark, odd_dir):
         assert _same(inc.read_current(spark, table), expected)
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    replace_table(spark.range(5), path)
+    broken = spark.range(100).select(F.when(F.col("id") == 90, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path)
+    assert spark.read.parquet(path).count() == 5
+    replace_table(spark.range(7), path)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(7))
+
+
+def test_csv_without_line_breaks_in_values_is_split(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    write_csv(spark.range(20_000).coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = (read_csv(spark, path, "id bigint", multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.agg(F.count_distinct("id")).first()[0] == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_workout_ingest,
+    jobs.stream_diet_ingest,
+    jobs.stream_trainer_performance,
+    jobs.stream_monthly_plan_sessions,
+    jobs.stream_weekly_diet_summary,
+    jobs.stream_daily_energy_balance,
+    jobs.stream_quarantine_bad_rows,
+])
+def test_streams_over_empty_tables_give_empty_results(spark, odd_dir, tmp_path, job):
+    for name in RAW_TABLES:
+        read_raw(spark, odd_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_raw_csv_may_be_one_file_or_a_folder(spark, odd_dir):
     raw, root = read_raw(spark, odd_dir, "trainers"), _scratch()
     write_csv(raw, f"{root}/folder/trainers")
