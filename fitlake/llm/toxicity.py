@@ -162,7 +162,7 @@ def learn(
         .limit(max_documents)
         .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4)))
     )
-    sample = saved(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id"), "toxicity")
+    sample = saved(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"), "toxicity")
     pairs = saved(
         sample.filter("part > 0")
         .select("doc_id", "toxic", "text")
