@@ -1,7 +1,7 @@
 """License notices in documents, retrieved by MinHash and verified by containment.
 
-Texts become hashes of five-word shingles; a line of fewer words is one shingle of
-its own. Windows of four shingles, each overlapping the next by half, are compared
+Texts become hashes of five-word shingles; a template of fewer words is one shingle
+of its own, compared with every run of as many words. Windows of four shingles, each overlapping the next by half, are compared
 with the same windows of the license templates by their smallest hash under many
 permutations (bands of one row). A template of a single shingle, the hardest case,
 makes up a quarter of its window, so 24 bands find it with a probability of
@@ -63,30 +63,32 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _shingles(words: str) -> Column:
-    """Hashes of every run of five words in the column ``words``, in order."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
-    run = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(SHINGLE_WORDS))))
+def _runs(words: str, size: int = SHINGLE_WORDS) -> Column:
+    """Hashes of every run of ``size`` words in the column ``words``, in order."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+    run = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(size))))
     return F.coalesce(run, F.array().cast("array<bigint>"))
 
 
-def _short_lines(text: str) -> Column:
-    """One hash for each line of one to four words."""
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda s: (F.length(s) > 0) & (F.length(s) < 80)), _words)
-    short = F.filter(lines, lambda w: (F.size(w) > 0) & (F.size(w) < SHINGLE_WORDS))
-    return F.transform(short, lambda w: F.xxhash64(F.array_join(w, " ")))
+def _whole(words: str) -> Column:
+    """The hash of all ``words`` together if they are fewer than a shingle has."""
+    sizes = range(1, SHINGLE_WORDS)
+    return F.coalesce(*(F.when(F.size(words) == n, _runs(words, n)) for n in sizes), F.array().cast("array<bigint>"))
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
 
 
 def _split(texts: DataFrame, *names: str) -> DataFrame:
-    """``texts`` with ``words``; null texts have none."""
-    filled = texts.select(*names, F.coalesce("text", F.lit("")).alias("text"))
-    return filled.select(*names, "text", _once(_words(F.col("text"))).alias("words"))
+    """``texts`` as ``words``; null texts have none."""
+    return texts.select(*names, _once(_words(F.coalesce("text", F.lit("")))).alias("words"))
 
 
-def _hashed(split: DataFrame, *names: str) -> DataFrame:
-    """``runs`` and ``lines``: shingle hashes of the running text and of short lines."""
-    hashes = F.struct(_shingles("words").alias("runs"), _short_lines("text").alias("lines"))
-    return split.select(*names, _once(hashes).alias("h")).select(*names, "h.runs", "h.lines")
+def _hashed(split: DataFrame, short: Column, *names: str) -> DataFrame:
+    """``runs``, the shingle hashes of the text, and ``short``, those of runs that make up a short template."""
+    hashes = F.struct(_runs("words").alias("runs"), short.alias("short"))
+    return split.select(*names, _once(hashes).alias("h")).select(*names, "h.runs", "h.short")
 
 
 def _anchors(split: DataFrame) -> list[str]:
@@ -101,7 +103,7 @@ def _bands(hashed: DataFrame, step: int, *names: str) -> DataFrame:
     """A row for every band of every window: the window's smallest hash under that band's permutation."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("runs") - WINDOW + step, F.lit(1)), F.lit(step))
     windows = F.concat(
-        F.transform(starts, lambda i: F.slice("runs", i, WINDOW)), F.transform("lines", lambda h: F.array(h))
+        F.transform(starts, lambda i: F.slice("runs", i, WINDOW)), F.transform("short", lambda h: F.array(h))
     )
     each = hashed.select(*names, F.explode(windows).alias("window")).filter(F.size("window") > 0)
 
@@ -120,21 +122,22 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_con
     """
     templates = _split(notices(docs.sparkSession) if templates is None else templates, "license")
     anchors = F.array(*map(F.lit, _anchors(templates))).cast("array<string>")
-    known = _hashed(templates, "license")
-    known = known.withColumn("notice", F.xxhash64("license", "runs", "lines"))
-    known = known.withColumn("lines", F.when(F.size("runs") == 0, F.col("lines")).otherwise(F.array().cast("array<bigint>")))
-    wanted = [r[0] for r in known.select(F.explode(F.concat("runs", "lines"))).distinct().collect()]
-    shared = F.arrays_overlap(F.concat("runs", "lines"), F.array(*map(F.lit, wanted)).cast("array<bigint>"))
+    known = _hashed(templates, _whole("words"), "license").withColumn("notice", F.xxhash64("license", "runs", "short"))
+    wanted = [r[0] for r in known.select(F.explode(F.concat("runs", "short"))).distinct().collect()]
+    brief = templates.select(F.size("words").alias("size"), F.explode(_whole("words")).alias("hash")).distinct().collect()
+    runs = [_runs("words", n) for n in sorted({r["size"] for r in brief})]
+    short = F.array_intersect(F.concat(*runs), _longs([r["hash"] for r in brief])) if runs else _longs([])
+    shared = F.arrays_overlap(F.concat("runs", "short"), _longs(wanted))
     texts = _split(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").filter(F.arrays_overlap("words", anchors))
-    hashed = saved(_hashed(texts, "doc_id").filter(shared), "shingles")
+    hashed = saved(_hashed(texts, short, "doc_id").filter(shared), "shingles")
     found = (
         _bands(hashed, WINDOW // 2, "doc_id")
         .join(F.broadcast(_bands(known, 1, "notice").distinct()), ["band", "low"])
         .select("doc_id", "notice")
         .distinct()
     )
-    template = known.select("notice", "license", F.array_distinct(F.concat("runs", "lines")).alias("parts"))
-    held = F.size(F.array_intersect(F.concat("runs", "lines"), "parts")) / F.size("parts")
+    template = known.select("notice", "license", F.array_distinct(F.concat("runs", "short")).alias("parts"))
+    held = F.size(F.array_intersect(F.concat("runs", "short"), "parts")) / F.size("parts")
     return (
         found.join(F.broadcast(template), "notice")
         .join(hashed, "doc_id")
