@@ -6,7 +6,9 @@ with the same windows of the license templates by their smallest hash under many
 permutations (bands of one row). A template of a single shingle, the hardest case,
 makes up a quarter of its window, so 24 bands find it with a probability of
 1 - (3/4)^24 = 99.9 % in each of the two windows that hold it. What is found is then
-verified: the share of the template's shingles that the document contains.
+verified: the share of the template's shingles that the document contains, and for
+every other license at least one shingle that its template lacks. So versions of a
+license, whose notices differ in a single word, are told apart.
 
 Everything is expressed in SQL functions. A window without any template shingle can
 never share a smallest hash with a template, so documents without one are left out
@@ -33,10 +35,15 @@ NOTICES = (
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
                 "either version 2 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
@@ -137,10 +144,16 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_con
         .distinct()
     )
     template = known.select("notice", "license", F.array_distinct(F.concat("runs", "short")).alias("parts"))
+    others = template.select(F.col("license").alias("other"), F.col("parts").alias("other_parts"))
+    own = F.array_except("parts", "other_parts")
+    marks = F.collect_set(F.when((F.col("license") != F.col("other")) & (F.size(own) > 0), own)).alias("marks")
+    template = template.crossJoin(F.broadcast(others)).groupBy("notice", "license", "parts").agg(marks)
+    told_apart = F.forall("marks", lambda m: F.arrays_overlap(m, F.concat("runs", "short")))
     held = F.size(F.array_intersect(F.concat("runs", "short"), "parts")) / F.size("parts")
     return (
         found.join(F.broadcast(template), "notice")
         .join(hashed, "doc_id")
+        .filter(told_apart)
         .select("doc_id", "license", held.alias("containment"))
         .filter(F.col("containment") >= min_containment)
         .groupBy("doc_id", "license")
