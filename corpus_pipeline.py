@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitlake.llm import decontamination, line_dedup, mixing, simhash, toxicity
+from fitlake.llm.documents import one_row_per_id
 from fitlake.llm.queries import MIX, held_out, labelled_domains
 from fitlake.llm.storage import table
 from fitlake.plans.workspace import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic."""
+    """Documents that are more likely harmless than toxic, one row for each id, which all later stages go by."""
+    docs = one_row_per_id(docs)
     labels = table(spark, data_dir, "labels").filter(~held_out())
     scores = toxicity.score(docs, toxicity.learn(docs, labels))
     return docs.join(scores.filter("score >= 0.5").select("doc_id"), "doc_id", "left_anti")
@@ -37,7 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with ``rate``, how often to draw them for the target mix; those never drawn are left out."""
     rates = mixing.mixing_rates(docs, labelled_domains(docs, table(spark, data_dir, "labels")), MIX)
-    return docs.join(rates.select("doc_id", "rate").filter("rate > 0"), "doc_id")
+    by_id = rates.groupBy("doc_id").agg(F.max("rate").alias("rate"))
+    return docs.join(by_id.filter("rate > 0"), "doc_id")
 
 
 STAGES = [

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitlake.llm.documents import one_row_per_id
 from fitlake.operators.components import components
 from fitlake.plans.workspace import saved
 
@@ -118,7 +119,7 @@ def _tree_links(radius: int):
                 if tree is None:
                     tree, group = BKTree(radius), {first[1]: first[1]}
                     tree.link(*first)
-                group[rep] = rep
+                group.setdefault(rep, rep)
                 for other in tree.link(bits, rep):
                     if (a := top(other)) != (b := top(rep)):
                         group[max(a, b)] = min(a, b)
@@ -140,9 +141,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
 
     ``component_id`` is the smallest doc_id reachable over links, the document
     itself included. Null and wordless texts have fingerprint zero and are linked
-    like any other. An empty table gives an empty result; other columns are ignored.
+    like any other. Documents with a null id cannot be named and have no row. An
+    empty table gives an empty result; other columns are ignored.
     """
-    marks = saved(fingerprints(docs, words), "fingerprints")
+    marks = saved(fingerprints(docs.filter("doc_id IS NOT NULL"), words), "fingerprints")
     reps = marks.groupBy("bits").agg(F.min("doc_id").alias("rep"))
     keys = F.array(*(F.struct(F.lit(i).alias("block"), F.col("bits").bitwiseAND(F.lit(m)).alias("common")) for i, m in enumerate(_blocks(radius))))
     sharded = reps.select("bits", "rep", F.explode(keys).alias("k")).select("k.block", "k.common", "bits", "rep")
@@ -157,6 +159,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
 
 
 def keep_first(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents that have the smallest id of their near-duplicate group, unchanged."""
+    """The documents that have the smallest id of their near-duplicate group, unchanged.
+
+    Every id has one row in the result; documents with a null id get one first.
+    """
+    docs = one_row_per_id(docs)
     kept = near_duplicates(docs, words, radius).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
