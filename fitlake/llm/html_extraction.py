@@ -52,6 +52,54 @@ _MARKS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"
 _SPLIT = re.compile(r"[^a-z]+")
 
 
+class _Containers:
+    """The containers of a page in page order, the page itself first; after ``settle``, ``framed`` tells frame parts."""
+
+    def __init__(self) -> None:
+        self.up, self.name, self.mark, self.chars, self.framed = [0], [""], [0], [0], [False]
+
+    def add(self, up: int, name: str, mark: int) -> int:
+        """``mark`` is 2 if a class, id or role is a frame word, 1 if one merely contains such a word, else 0."""
+        self.up.append(up)
+        self.name.append(name)
+        self.mark.append(mark)
+        self.chars.append(0)
+        self.framed.append(self.framed[up] or name in FRAME_ELEMENTS)
+        return len(self.up) - 1
+
+    def settle(self) -> None:
+        """Containers marked by words alone are frame parts unless they hold the page's main element, its article or most of its text."""
+        if not any(self.mark):
+            return
+        rest = range(1, len(self.up))
+        marked = [False]
+        for i in rest:
+            marked.append(marked[self.up[i]] or self.mark[i] > 0)
+        free = sum(n for n, a, b in zip(self.chars, marked, self.framed, strict=True) if not a and not b)
+        for i in reversed(rest):
+            if not self.framed[i]:
+                self.chars[self.up[i]] += self.chars[i]
+        holds = [i for i in rest if self.name[i] in ("article", "main") and self.chars[i] and not self.framed[i]]
+        # Comments and teasers may be articles too, but are shorter than what the page is about.
+        own = [i for i in holds if self.name[i] == "main" or not marked[i] or (self.mark[i] < 2 and self.chars[i] > free)]
+        around = set()
+        for name in ("main", "article"):
+            i = max((i for i in own if self.name[i] == name), key=lambda i: self.chars[i], default=0)
+            while i:
+                around.add(i)
+                i = self.up[i]
+        kept = [False] * len(self.up)
+        for i in rest:
+            up = self.up[i]
+            kept[i] = kept[up]
+            if self.framed[i] or self.framed[up]:
+                self.framed[i] = True
+            elif self.mark[i]:
+                share = 0.5 if self.mark[i] == 1 and not kept[up] else 0.9
+                kept[i] = i in around or (not around and self.chars[i] > share * self.chars[0])
+                self.framed[i] = not kept[i]
+
+
 def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """Opened containers and blocks of text in page order: path, whether in a frame part, and text ('' for a container).
 
@@ -59,16 +107,20 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """
     html = html or ""
     path: list[str] = []
-    framed: list[bool] = [False]
+    inside: list[int] = [0]
     text: list[str] = []
+    containers = _Containers()
+    found_blocks: list[tuple[tuple[str, ...], int, bool, str]] = []
     framed_paragraph = False
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def flush() -> None:
         whole = " ".join("".join(text).split())
         text.clear()
         if whole:
-            yield tuple(path), framed[-1] or framed_paragraph, whole
+            found_blocks.append((tuple(path), inside[-1], framed_paragraph, whole))
+            if not framed_paragraph:
+                containers.chars[inside[-1]] += len(whole)
 
     while True:
         found = _MARKUP.search(html, at)
@@ -83,13 +135,13 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             if name == "br":
                 text.append(" ")
             continue
-        yield from flush()
+        flush()
         framed_paragraph = False
         if closing:
             if any(p.split(".")[0] == name for p in path):
                 while path.pop().split(".")[0] != name:
-                    framed.pop()
-                framed.pop()
+                    inside.pop()
+                inside.pop()
             continue
         if name in RAW_ELEMENTS:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
@@ -98,15 +150,20 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         if name in VOID_ELEMENTS or attributes.endswith("/") or name == "html":
             continue
         marks = [(k.lower(), v.strip("\"'").lower()) for k, v in _MARKS.findall(attributes)] if attributes else []
-        frame = name in FRAME_ELEMENTS or any(not FRAME_WORDS.isdisjoint(_SPLIT.split(v)) for _, v in marks)
+        mark = int(any(not FRAME_WORDS.isdisjoint(_SPLIT.split(v)) for _, v in marks))
         if name == "p":  # ends with the next block, closed or not
-            framed_paragraph = frame
+            framed_paragraph = mark > 0
             continue
+        if mark and any(not FRAME_WORDS.isdisjoint(v.split()) for _, v in marks):
+            mark = 2
         kind = next((f".{v.split()[0]}" for k, v in marks if k == "class" and v.split()), "")
         path.append(name + kind)
-        framed.append(framed[-1] or (frame and name != "body"))
-        yield tuple(path), framed[-1], ""
-    yield from flush()
+        inside.append(containers.add(inside[-1], name, 0 if name == "body" else mark))
+        found_blocks.append((tuple(path), inside[-1], False, ""))
+    flush()
+    containers.settle()
+    for where, container, framed, whole in found_blocks:
+        yield where, framed or containers.framed[container], whole
 
 
 def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,6 +24,20 @@ def test_pages_without_an_article_element(spark):
     assert found[8]["text"] == found[9]["text"] == "" and found[8]["n_chars"] == 0
 
 
+def test_frame_words_around_the_article():
+    nav, comments = "<div class='sidebar'>Links</div>", "<div id='comments'><article class='comment'>Nice!</article></div>"
+    story = "<h1>Title</h1><p>A text of some length</p>"
+    for page in (
+        f"{nav}<div class='layout no-sidebar'><article>{story}</article>{comments}</div>",
+        f"{nav}<article class='post comments-open'>{story}{comments}</article>",
+        f"{nav}<main class='search'><div class='post'>{story}</div>{comments}</main>",
+        f"{nav}<div class='layout no-sidebar'><div>{story}</div>{comments}</div>",
+        f"{nav}<div class='post'>{story}</div>{comments}",
+        f"{nav}<article>{story}</article><div class='comments-area'>{'Very nice! ' * 50}</div>",
+    ):
+        assert html_extraction.main_text(f"<body>{page}</body>", None) == "Title\n\nA text of some length", page
+
+
 def test_template_decides_the_main_slot(spark):
     rows = [("h", i, PAGE.format(i=i)) for i in range(4)]
     slots = html_extraction.main_slots(spark.createDataFrame(rows, "host string, page_id long, html string")).collect()
