@@ -3,9 +3,9 @@
 Tokens of a page are its elements, named by their path from the body. Tokens that
 occur equally often on every page of a host have the same occurrence vector; they
 form an equivalence class and belong to the template. Classes nest: the parts of a
-page between template tokens are slots. The main slot of a host is the innermost
-template element that still encloses nearly all text outside menus, notices and
-the like. Extraction keeps the text in that slot, on every page, and needs only one
+page between template tokens are slots. The main slot of a host is the article or
+main element around nearly all text outside menus, notices and the like, or without
+one the innermost template element outside of which all pages read the same. Extraction keeps the text in that slot, on every page, and needs only one
 small row per host.
 
 Occurrence vectors are compared by a hash that adds up over pages, so a host may
@@ -18,9 +18,10 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
@@ -167,22 +168,24 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
 
 
 def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each page's containers outside frame parts: how often they occur and how much of the free text they enclose."""
+    """Each page's containers outside frame parts: how often they occur, how much of the free text they enclose, and a checksum of the rest."""
     for frame in frames:
         rows = []
         for host, page_id, html in zip(frame["host"], frame["page_id"], frame["html"], strict=True):
-            times, chars = Counter(), defaultdict(int)
+            times, chars, sums = Counter(), defaultdict(int), defaultdict(int)
             for path, framed, text in blocks(html):
                 if framed:
                     continue
                 if text:
+                    checksum = crc32(text.encode("utf-8", "surrogatepass"))
                     for depth in range(len(path) + 1):
                         chars[path[:depth]] += len(text)
+                        sums[path[:depth]] += checksum
                 elif path[-1].split(".")[0] in CONTAINERS:
                     times[path] += 1
             total = chars[()]
-            rows += [(host, page_id, "/".join(p), n, chars[p], total) for p, n in times.items()]
-        yield pd.DataFrame(rows, columns=["host", "page_id", "token", "times", "chars", "total"])
+            rows += [(host, page_id, "/".join(p), n, chars[p], total, sums[()] - sums[p]) for p, n in times.items()]
+        yield pd.DataFrame(rows, columns=["host", "page_id", "token", "times", "chars", "total", "rest"])
 
 
 def main_slots(pages: DataFrame, enclosed: float = 0.9) -> DataFrame:
@@ -190,22 +193,28 @@ def main_slots(pages: DataFrame, enclosed: float = 0.9) -> DataFrame:
 
     A token is of the template if its occurrence vector is that of the class that
     the page body belongs to. Hosts whose pages share no such element have no row.
+    Text outside the slot is of the template too: the same on all pages of the host.
+    A host of one page shows no template text, so its slot holds all text.
     """
-    tokens = pages.mapInPandas(_tokens, "host string, page_id long, token string, times long, chars long, total long")
+    tokens = pages.mapInPandas(_tokens, "host string, page_id long, token string, times long, chars long, total long, rest long")
     vector = F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)"))
     counted = tokens.groupBy("host", "token").agg(
-        vector.alias("vector"), F.sum("chars").alias("chars"), F.sum("total").alias("total"), F.count("*").alias("pages")
+        vector.alias("vector"), F.sum("chars").alias("chars"), F.sum("total").alias("total"),
+        ((F.min("rest") == F.max("rest")) & ((F.count("*") > 1) | (F.max("rest") == 0))).alias("whole"),
     )
     by_class = Window.partitionBy("host", "vector")
     template = counted.withColumn("tokens", F.count("*").over(by_class)).withColumn("body", F.max(F.col("token") == "body").over(by_class))
     inner = F.struct(F.size(F.split("token", "/")), F.col("token"))
-    return (
-        template.filter("body AND tokens > 1")
-        .filter(F.col("chars") >= enclosed * F.col("total"))
-        .groupBy("host")
-        .agg(F.max_by("token", inner).alias("slot"))
+    most = F.when(F.col("chars") >= enclosed * F.col("total"), inner)
+    slots = template.filter("body AND tokens > 1").groupBy("host").agg(
+        F.max_by("token", most).alias("most"), F.max_by("token", F.when(F.col("whole"), inner)).alias("whole")
     )
 
+    def article(token: str) -> Column:
+        return F.nullif(F.regexp_extract(token, r"^(?:[^/]*/)*?(?:article|main)(?:\.[^/]*)?(?=/|$)", 0), F.lit(""))
+
+    return slots.select("host", F.coalesce(article("most"), article("whole"), "whole", F.lit("body")).alias("slot"))
+
 
 def main_text(html: str | None, slot: str | None) -> str:
     """Blocks of the page's main slot, two line breaks between them.

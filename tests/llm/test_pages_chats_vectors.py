@@ -44,6 +44,20 @@ def test_template_decides_the_main_slot(spark):
     assert [(r["host"], r["slot"]) for r in slots] == [("h", "body/div.content")]
 
 
+def test_titles_beside_the_inner_container_stay(spark):
+    story = "<h1>Title {i}</h1><p>Lead {i}</p><div class='entry'><p>" + "Long text {i} " * 40 + "</p></div>"
+    layouts = {
+        "a": f"<article>{story}</article>",
+        "b": f"<div class='post'>{story}</div><div class='imprint'>Same everywhere</div>",
+        "c": f"<main><h1>Title {{i}}</h1><p>Lead {{i}}</p><article>{'Long text {i} ' * 40}</article></main>",
+    }
+    rows = [(n * 10 + i, f"https://{h}.example/{i}", f"<body>{layout.format(i=i)}</body>") for n, (h, layout) in enumerate(layouts.items()) for i in range(4)]
+    rows.append((99, "https://single.example/", f"<body><div class='post'>{story.format(i=9)}</div></body>"))
+    for row in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        i = row["page_id"] % 10
+        assert row["text"] == f"Title {i}\n\nLead {i}\n\n" + " ".join([f"Long text {i}"] * 40)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, among them texts that imitate the template.
     rows = [
