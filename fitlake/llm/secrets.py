@@ -1,7 +1,8 @@
 """Credentials left in documents, with false findings removed by a random forest.
 
-Candidates are long runs of letters, digits and key characters with at least one
-digit. Their features are length, how the characters follow each other (changes of
+Candidates are whatever is assigned to a name like password or token, whole and of any
+length, and long runs of letters, digits and key characters with at least one digit.
+Their features are length, how the characters follow each other (changes of
 kind, and how usual each pair of letters is), how much of them dictionary words
 cover, what the document's path says, and how often the neighbouring words stood
 beside real secrets. The forest is trained on labelled findings.
@@ -22,6 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: A name that credentials are given by, up to the sign that assigns the value, and how far before that sign it is looked for.
+NAME = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|authorization|(?:api|access|private|auth|signing|encryption)[ _-]?key)"""
+    r"""[\w-]*(?:\\?["'`])?[ \t]*\Z""",
+    re.IGNORECASE,
+)
+NAME_CHARS = 80
+ASSIGNED = re.compile(r"[=:][=>]?[ \t]*(?:(?:[Bb]earer|[Bb]asic)[ \t]+)?")
+BEARER = re.compile(r"""[Bb](?:earer|EARER)[ \t]+(?=[^\s"']*[0-9])""")
+#: A value in quotes, or up to white space; quotes and separators after it are not part of it.
+VALUE = re.compile(r"""(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+)\1|(?P<bare>[^\s"'`](?:\S*[^\s"'`,;)}\]])?)""")
+#: The further words of a line that holds nothing but an assignment, such as a passphrase in a settings file.
+MORE_WORDS = re.compile(r"(?:[ \t]+[^\s#=:]+)+(?=[ \t]*(?:#.*)?$)", re.MULTILINE)
+#: What may stand on such a line before the name.
+LINE_START = re.compile(r"[ \t]*(?:export[ \t]+|-[ \t]+)?[\w.-]*\Z")
 CONTEXT = 40
 #: At most this many labelled findings are used to learn from.
 TRAINING_FINDINGS = 20_000
@@ -92,15 +108,42 @@ def _measures(value: str, before: str | None, after: str | None, path: str | Non
     ]
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``; parts of an assigned word or quoted value are none of their own."""
+    names = {m.end(): m.start() for m in BEARER.finditer(text)}
+    for sign in ASSIGNED.finditer(text):
+        if name := NAME.search(text, max(0, sign.start() - NAME_CHARS), sign.start()):
+            names[sign.end()] = name.start()
+    found, whole = set(), []
+    at = 0
+    for after, name_start in sorted(names.items()):
+        if after < at or not (value := VALUE.match(text, after)):
+            continue
+        start, end = value.span("quoted" if value["quoted"] else "bare")
+        whole.append((start, end))
+        found.add((start, end))
+        alone = LINE_START.match(text, text.rfind("\n", 0, name_start) + 1, name_start)
+        if value["bare"] and alone and not CANDIDATE.match(text, start) and (more := MORE_WORDS.match(text, end)):
+            found.add((start, more.end()))
+        at = end
+    next_whole = 0
+    for run in CANDIDATE.finditer(text):
+        while next_whole < len(whole) and whole[next_whole][1] <= run.start():
+            next_whole += 1
+        if next_whole == len(whole) or not whole[next_whole][0] <= run.start() or run.end() > whole[next_whole][1]:
+            found.add(run.span())
+    return sorted(found)
+
+
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id``, ``start``, ``value``, ``before``, ``after`` and ``path`` of every candidate in whole texts."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [
-                (doc_id, m.start(), m[0], text[max(0, m.start() - CONTEXT) : m.start()], text[m.end() : m.end() + CONTEXT], where)
+                (doc_id, start, text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT], where)
                 for doc_id, text, where in zip(frame["doc_id"], frame["text"], frame["path"], strict=True)
-                for m in CANDIDATE.finditer(text or "")
+                for start, end in _spans(text or "")
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "value", "before", "after", "path"])
 
