@@ -2,9 +2,14 @@
 
 A neighbour graph of a bounded sample is cut into parts of equal size with few
 links between them, and a small classifier learns which part a vector belongs to.
-It places every row of the table in one partition, and routes a query to its most
-probable partitions, whose rows are all compared with it. Only the sample, the
-classifier and the partitions' row counts pass through the driver.
+It places every row of the table in one partition. A second one learns in which parts
+the nearest rows of a query are, and routes it to the most probable ones, whose rows
+are all compared with it. Only the sample, the classifiers and the partitions' row
+counts pass through the driver.
+
+Nearness is the inner product, so long vectors count as nearer. For the partitions
+each row gets one more coordinate that brings all rows to the same length, and each
+query a zero there: inner products stay as they are, and order rows as directions do.
 
 Partitions larger than a task should hold, for instance because a third of all
 vectors are equal, are split into blocks that are searched side by side.
@@ -29,6 +34,8 @@ PARTITION_ROWS = 4_000
 BLOCK_ROWS = 10_000
 #: A query visits partitions until they hold its neighbours with this probability, and two at least.
 COVERED = 0.98
+#: Nearest rows of the sample that a query's partitions are learned from.
+NEAR = 5
 
 
 def _neighbours(x: np.ndarray, count: int) -> np.ndarray:
@@ -85,8 +92,17 @@ def balanced_parts(x: np.ndarray, parts: int, neighbours: int = 10, sweeps: int
     return part
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Rows as unit vectors with one more coordinate; ``longest`` is the largest length of any row."""
+    scaled = vectors / longest
+    rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
+    return np.hstack([scaled, rest]).astype(np.float32)
+
+
+def _asked(vectors: np.ndarray) -> np.ndarray:
+    """Queries as unit vectors with a zero for the coordinate that rows have more."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.hstack([unit, np.zeros((len(unit), 1))]).astype(np.float32)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -103,15 +119,22 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("embedding") == (sizes["size"] if sizes else 0))
 
 
-def _router(rows: DataFrame, sample: int, partition_rows: int) -> np.ndarray:
-    """The classifier's weights, the constant last: a column for each partition."""
-    total = rows.count()
+def _routers(rows: DataFrame, sample: int, partition_rows: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights of the classifiers of rows and of queries, the constant last, a column for each partition; and the longest row's length."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, v: a + v * v))
+    total, longest = rows.agg(F.count("*"), F.max(length)).first()
     taken = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()
-    x = _unit(np.array([r[0] for r in taken], dtype=float))
+    vectors = np.array([r[0] for r in taken], dtype=float)
+    x = _lifted(vectors, longest)
     parts = int(min(max(1, round(total / partition_rows)), max(1, len(x) // 40)))
     if parts == 1:
-        return np.zeros((x.shape[1] + 1, 1), np.float32)
-    return fit_softmax(x, balanced_parts(x, parts), parts, shrink=1e-4)
+        return np.zeros((x.shape[1] + 1, 1), np.float32), np.zeros((x.shape[1] + 1, 1), np.float32), longest
+    placing = fit_softmax(x, balanced_parts(x, parts), parts, shrink=1e-4)
+    part = (x @ placing[:-1] + placing[-1]).argmax(axis=1)
+    queries = _asked(vectors)
+    near = np.concatenate([np.argpartition(-(queries[i : i + 500] @ x.T), NEAR, axis=1)[:, :NEAR] for i in range(0, len(x), 500)])
+    asking = fit_softmax(np.repeat(queries, NEAR, axis=0), part[near].ravel(), parts, shrink=1e-4)
+    return placing, asking, longest
 
 
 def _best(k: int):
@@ -152,7 +175,7 @@ def nearest(
     rows = usable(vectors)
     if rows.isEmpty():
         return rows.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0.0D AS score")
-    weights = _router(rows, sample, partition_rows)
+    placing, asking, longest = _routers(rows, sample, partition_rows)
 
     def routed(share: float):
         """Each row's partitions: as many of the most probable as reach ``share`` of the probability."""
@@ -161,7 +184,9 @@ def nearest(
             for frame in frames:
                 if not len(frame):
                     continue
-                p = softmax(_unit(np.stack(frame["embedding"].to_numpy())) @ weights[:-1] + weights[-1])
+                vectors = np.stack(frame["embedding"].to_numpy())
+                x, weights = (_asked(vectors), asking) if share else (_lifted(vectors, longest), placing)
+                p = softmax(x @ weights[:-1] + weights[-1])
                 order = np.argsort(-p, axis=1, kind="stable")
                 before = np.cumsum(np.take_along_axis(p, order, axis=1), axis=1) - np.take_along_axis(p, order, axis=1)
                 wanted = before < share
@@ -174,7 +199,7 @@ def nearest(
     placed = saved(rows.mapInPandas(routed(0), schema).withColumn("part", F.col("part")[0]), "vectors")
     asked = usable(queries).mapInPandas(routed(covered), schema).withColumn("part", F.explode("part"))
     sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
-    blocks = F.create_map(*(F.lit(v) for p in range(weights.shape[1]) for v in (p, 1 + sizes.get(p, 0) // BLOCK_ROWS)))
+    blocks = F.create_map(*(F.lit(v) for p in range(placing.shape[1]) for v in (p, 1 + sizes.get(p, 0) // BLOCK_ROWS)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int"))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)))
     found = (

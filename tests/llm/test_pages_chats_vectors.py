@@ -100,3 +100,18 @@ def test_vector_search_against_brute_force(spark):
         hits += len(set(best) & set(group["vec_id"]))
     assert found["query_id"].nunique() == 150 and hits / 1500 >= 0.9
     assert vector_search.nearest(table.limit(0), table).count() == 0
+
+
+def test_long_vectors_are_found_from_any_direction(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(12, 16)) * 2
+    x = centres[rng.integers(12, size=6000)] + rng.normal(size=(6000, 16))
+    x *= rng.lognormal(sigma=0.7, size=(6000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, table.filter("vec_id % 20 = 0"), k=10, partition_rows=300).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(group["vec_id"]))
+    assert hits / 3000 >= 0.95
