@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitlake.llm import (
+    byte_bpe,
     chat_format,
     decontamination,
     html_extraction,
@@ -109,3 +110,23 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to draw each document for the target mix of domains."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     return mixing.mixing_rates(docs, labelled_domains(docs, labels), MIX)
+
+
+def digests_of_tokens(docs: DataFrame, tokenizer: byte_bpe.Tokenizer) -> DataFrame:
+    """How many tokens every text has, and digests of their ids and of the bytes decoded from them."""
+    sent = tokenizer.sent
+
+    def digests(arrays: pd.Series) -> pd.DataFrame:
+        rows = []
+        for ids in (a.tolist() for a in arrays):
+            said = (" ".join(map(str, ids)).encode(), sent.value.decode(ids))
+            rows.append((len(ids), *(hashlib.sha256(s).hexdigest() for s in said)))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    made = F.pandas_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", made(tokenizer.encode("text")).alias("d")).select("doc_id", "d.*")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded with the byte-level vocabulary of TOKENIZER_DIR."""
+    return digests_of_tokens(table(spark, data_dir, "documents"), byte_bpe.Tokenizer(spark, byte_bpe.read_vocabulary()))
