@@ -32,7 +32,8 @@ ACCENTED = "".join(map(chr, range(0xC0, 0x100)))
 #: Letters from common to rare, dealt out so that each part has a like share of them.
 BY_FREQUENCY = "entaiohrsulcdfgbmzwyqxvpkj" + ACCENTED
 PARTS = ["".join(c for i, c in enumerate(BY_FREQUENCY) if (i % 8 in (part, 7 - part))) for part in range(4)]
-PAIRS = list(combinations(range(4), 2))
+#: The bits of each pair of parts in a number that has 16 bits for every part, as signed longs.
+MASKS = [sum(0xFFFF << 16 * part for part in pair) - (1 << 64) * (3 in pair) for pair in combinations(range(4), 2)]
 
 
 def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -46,43 +47,47 @@ def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     return words.agg(F.count("*").alias("n")).filter(F.col("n") >= min_count)
 
 
-def _signatures(words: DataFrame) -> DataFrame:
-    """A row for each signature of each word: ``key``, and ``pair``, ``half`` and ``base`` that it is made of.
+def _half(length: Column) -> Column:
+    """How many letters a word of this length shares at its start or end with every near word that is not shorter."""
+    return F.floor((length - 1) / 2).cast("int")
 
-    ``base`` is the length of the shorter word of a pair, which this one or the other may be.
+
+def _signatures(words: DataFrame, min_length: int) -> DataFrame:
+    """A row for each signature of each word: ``key``, and ``place``, a number for the pair of parts, the half and its size that it is made of.
+
+    ``parts`` has a hash of 16 bits for each part. The shared half is that of the shorter
+    word of a pair, which this one or the other may be.
     """
     sorted_letters = F.array_join(F.array_sort(F.split("word", "")), "")
     others = ["".join(c for c in BY_FREQUENCY if c not in part) for part in PARTS]
+    hashes = [F.shiftleft(F.hash(F.translate("letters", o, "")).cast("long").bitwiseAND(F.lit(0xFFFF)), 16 * i) for i, o in enumerate(others)]
     parts = words.select("word", "n", F.explode(F.array(sorted_letters)).alias("letters")).select(
-        "word", "n", F.explode(F.array(F.array(*(F.hash(F.translate("letters", other, "")) for other in others)))).alias("parts")
+        "word", "n", F.explode(F.array(reduce(Column.bitwiseOR, hashes))).alias("parts")
     )
-    length = F.length("word")
+    own, shorter = _half(F.length("word")), _half(F.greatest(F.length("word") - 1, F.lit(min_length)))
+    sized = parts.select("*", F.explode(F.array_distinct(F.array(own, shorter))).alias("size"))
     made = []
-    for i, (a, b) in enumerate(PAIRS):
-        for base in (length, length - 1):
-            size = F.floor(base / 2).cast("int")
-            for half, shared in enumerate((F.substring(F.col("word"), F.lit(1), size), F.right("word", size))):
-                key = F.xxhash64(F.lit(i), F.lit(half), base, F.col("parts")[a], F.col("parts")[b], shared)
-                made.append(F.struct(key.alias("key"), F.lit(i).alias("pair"), F.lit(half).alias("half"), base.alias("base")))
-    return parts.select("word", "n", "parts", F.explode(F.array(*made)).alias("s")).select("word", "n", "parts", "s.*")
-
-
-def near_words(words: DataFrame) -> DataFrame:
-    """``word``, ``near`` and ``near_n`` for every two of ``words`` (``word``, ``n``) that differ by one letter, in both directions."""
-    one, two = _signatures(words).alias("a"), _signatures(words).alias("b")
-
-    def same(part: int) -> Column:
-        return F.col("a.parts")[part] == F.col("b.parts")[part]
-
-    first_pair = reduce(lambda rest, i: F.when(same(PAIRS[i][0]) & same(PAIRS[i][1]), i).otherwise(rest), reversed(range(len(PAIRS))), F.lit(None))
-    size = F.floor(F.col("a.base") / 2).cast("int")
-    first_half = F.when(F.substring(F.col("a.word"), F.lit(1), size) == F.substring(F.col("b.word"), F.lit(1), size), 0).otherwise(1)
-    pairs = one.join(two, F.col("a.key") == F.col("b.key")).filter(
-        (F.col("a.word") < F.col("b.word"))
-        & (F.col("a.base") == F.least(F.length("a.word"), F.length("b.word")))
-        & (F.col("a.pair") == first_pair)
-        & (F.col("a.half") == first_half)
-        & (F.levenshtein("a.word", "b.word", 1) == 1)
+    for half, shared in enumerate((F.substring(F.col("word"), F.lit(1), F.col("size")), F.right("word", "size"))):
+        for pair, mask in enumerate(MASKS):
+            key = F.xxhash64(F.lit(pair), F.lit(half), F.col("parts").bitwiseAND(F.lit(mask)), shared)
+            made.append(F.struct(key.alias("key"), (12 * F.col("size") + 2 * pair + half).alias("place")))
+    return sized.select("word", "n", "parts", F.explode(F.array(*made)).alias("s")).select("word", "n", "parts", "s.*")
+
+
+def near_words(words: DataFrame, min_length: int = 1) -> DataFrame:
+    """``word``, ``near`` and ``near_n`` for every two of ``words`` (``word``, ``n``) that differ by one letter, in both directions.
+
+    No word may be shorter than ``min_length``; knowing that saves signatures.
+    """
+    signatures = _signatures(words, min_length)
+    one, two = signatures.alias("a"), signatures.alias("b")
+    size = _half(F.least(F.length("a.word"), F.length("b.word")))
+    same_start = F.substring(F.col("a.word"), F.lit(1), size) == F.substring(F.col("b.word"), F.lit(1), size)
+    differing = F.col("a.parts").bitwiseXOR(F.col("b.parts"))
+    first_pair = F.coalesce(*(F.when(differing.bitwiseAND(F.lit(mask)) == 0, 2 * pair) for pair, mask in enumerate(MASKS)))
+    first_place = 12 * size + first_pair + F.when(same_start, 0).otherwise(1)
+    pairs = one.join(two, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") == F.col("b.place"))).filter(
+        (F.col("a.word") < F.col("b.word")) & (F.col("a.place") == first_place) & (F.levenshtein("a.word", "b.word", 1) == 1)
     )
 
     def row(word: str, near: str) -> Column:
@@ -116,7 +121,7 @@ def spelling_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count:
     """
     words = saved(word_counts(docs, min_length, min_count), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best")
-    near = saved(near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best), "near-words")
+    near = saved(near_words(words, min_length).groupBy("word").agg(F.count("*").alias("n_near"), best), "near-words")
     likely = words.join(near, "word", "left").withColumn("form_n", -F.col("best.less"))
     has_form = F.col("form_n") >= dominance * F.col("n")
     formed = likely.select(
