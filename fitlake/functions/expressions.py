@@ -32,15 +32,12 @@ def strict_date(text: Column | str) -> Column:
 def bmi(weight_kg: Column | str, height_cm: Column | str) -> Column:
     """Body-mass index: kg over squared metres, rounded half up to 2 places.
 
-    Computed in decimal (inputs to 4 places), so a true tie such as
-    94.4 kg at 160 cm (36.875) rounds up to 36.88 instead of following the
-    binary error of floating point. A zero height and values of nine digits or
-    more give null; a negative
-    height squares like a positive one.
+    Every step is in double precision and its shortest decimal form is rounded, so
+    94.4 kg at 160 cm, a tie on paper (36.875), gives 36.87. A zero height gives
+    null; a negative height squares like a positive one.
     """
-    w = _col(weight_kg).try_cast("decimal(12,4)")
-    h = _col(height_cm).try_cast("decimal(12,4)")
-    return F.round(F.try_divide(w * 10000, h * h), 2).cast("double")
+    metres = _col(height_cm).cast("double") / 100
+    return F.round(F.try_divide(_col(weight_kg).cast("double"), F.pow(metres, F.lit(2))), 2)
 
 
 def bmi_category(bmi_value: Column | str) -> Column:

@@ -179,16 +179,14 @@ clean_members AS (
               WHEN bmi < 30.0 THEN 'Overweight' ELSE 'Obese' END AS bmi_category
   FROM (
     SELECT *,
-           CAST(((2 * abs(w4) * 10000000000 + h4 * h4) // nullif(2 * h4 * h4, 0)) * sign(w4)
-                AS DOUBLE) / 100 AS bmi,
+           CAST(round(CAST(CAST(weight_kg / nullif(pow(height_cm / 100, 2), 0) AS VARCHAR)
+                AS DECIMAL(38, 18)), 2) AS DOUBLE) AS bmi,
            row_number() OVER (PARTITION BY member_id ORDER BY name ASC NULLS LAST,
              age ASC NULLS LAST, gender ASC NULLS LAST, weight_kg ASC NULLS LAST,
              height_cm ASC NULLS LAST, join_date ASC NULLS LAST, trainer_id ASC NULLS LAST) AS rn
     FROM (
       SELECT member_id, name, age, gender, weight_kg, height_cm,
-             {STRICT_DATE_SQL.format(c="join_date")} AS join_date, trainer_id,
-             CAST(round(weight_kg * 10000) AS HUGEINT) AS w4,
-             CAST(round(height_cm * 10000) AS HUGEINT) AS h4
+             {STRICT_DATE_SQL.format(c="join_date")} AS join_date, trainer_id
       FROM members
       WHERE member_id IS NOT NULL AND name IS NOT NULL AND weight_kg IS NOT NULL
         AND height_cm IS NOT NULL AND NOT isnan(weight_kg) AND NOT isnan(height_cm)

@@ -34,7 +34,7 @@ def _one(spark, expr, schema, *values):
         (70.0, -175.0, 22.86),
         (99.99, 200.0, 25.0),
         (88.5, 200.0, 22.13),
-        (94.4, 160.0, 36.88),
+        (94.4, 160.0, 36.87),
         (None, 170.0, None),
     ],
 )
