@@ -40,8 +40,25 @@ def test_frame_words_around_the_article():
 
 def test_template_decides_the_main_slot(spark):
     rows = [("h", i, PAGE.format(i=i)) for i in range(4)]
-    slots = html_extraction.main_slots(spark.createDataFrame(rows, "host string, page_id long, html string")).collect()
-    assert [(r["host"], r["slot"]) for r in slots] == [("h", "body/div.content")]
+    rows += [("two", i, f"<body><div class='{kind}'>{i}{'<p>x' * i}</div><div class='imprint'>Same</div></body>") for i, kind in enumerate("ababababab")]
+    rows += [("copies", i, "<body><div class='post'>Same <div>everywhere</div></div></body>") for i in range(3)]
+    found = {r["host"]: r for r in html_extraction.templates(spark.createDataFrame(rows, "host string, page_id long, html string")).collect()}
+    assert found["h"]["slots"] == ["body/div.content"] and found["h"]["frame_texts"] == []
+    assert sorted(found["two"]["slots"][:2]) == ["body/div.a", "body/div.b"]  # two layouts, each with a slot of its own
+    assert html_extraction.main_text("<body><div class='post'>Same <div>everywhere</div></div></body>", found["copies"]["slots"]) == "Same\n\neverywhere"
+
+
+def test_classes_inside_an_article_do_not_decide_alone(spark):
+    article = (
+        "<body><article><h2 class='section-header'>Part {i}</h2><p class='search-method'>How {i} was found</p><ul class='related-work'><li>Work {i}</ul>"
+        "<p class='notice'>Read this first</p><p class='notice'>Mind {i}</p><p>Text <span class='advert'>Buy <span>it</span> now</span> {i}</p>"
+        "<section class='comments'><p>Nice {i}</section></article><div class='sidebar'>Side {i}</div></body>"
+    )
+    rows = [(i, f"https://{'a' if i else 'single'}.example/{i}", article.format(i=i)) for i in range(6)]
+    for row in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        i = row["page_id"]
+        varying = [f"Mind {i}"] if i else []  # one page alone does not show what varies
+        assert row["text"].split("\n\n") == [f"Part {i}", f"How {i} was found", f"Work {i}", *varying, f"Text {i}"]
 
 
 def test_titles_beside_the_inner_container_stay(spark):
