@@ -6,9 +6,10 @@ with the same windows of the license templates by their smallest hash under many
 permutations (bands of one row). A template of a single shingle, the hardest case,
 makes up a quarter of its window, so 24 bands find it with a probability of
 1 - (3/4)^24 = 99.9 % in each of the two windows that hold it. What is found is then
-verified: the share of the template's shingles that the document contains, and for
-every other license at least one shingle that its template lacks. So versions of a
-license, whose notices differ in a single word, are told apart.
+verified: the share of the template's shingles that the document contains, for every
+other license at least one shingle that its template lacks, and at least one with the
+version number, if the template names one. So versions of a license, whose notices
+differ in a single word, are told apart, also from versions that are not listed.
 
 Everything is expressed in SQL functions. A window without any template shingle can
 never share a smallest hash with a template, so documents without one are left out
@@ -17,7 +18,7 @@ first; those that lack even the longest word of every shingle need no hashing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitlake.plans.workspace import saved
@@ -42,6 +43,8 @@ NOTICES = (
                 "either version 2 of the License, or (at your option) any later version"),
     ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
                  "either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"),
     ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
                  "either version 3 of the License, or (at your option) any later version"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -53,6 +56,8 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("proprietary", "All rights reserved."),
 )
+#: What the holder's usual reservation means, unless the text grants a license as well.
+RESERVED = "proprietary"
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -77,6 +82,12 @@ def _runs(words: str, size: int = SHINGLE_WORDS) -> Column:
     return F.coalesce(run, F.array().cast("array<bigint>"))
 
 
+def _numbered(words: str) -> Column:
+    """Hashes of the runs that a number is part of."""
+    held = F.transform(_runs(words), lambda h, i: F.when(F.exists(F.slice(words, i + 1, SHINGLE_WORDS), lambda w: w.rlike("[0-9]")), h))
+    return F.array_compact(held)
+
+
 def _whole(words: str) -> Column:
     """The hash of all ``words`` together if they are fewer than a shingle has."""
     sizes = range(1, SHINGLE_WORDS)
@@ -125,11 +136,13 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_con
 
     ``templates`` has ``license`` and ``text``; it is a list of notices, not a table
     that grows with the corpus. Letter case, punctuation and line breaks do not matter.
+    ``proprietary`` is reported only for documents without any other license.
     Null and empty texts carry nothing. Other columns are ignored.
     """
     templates = _split(notices(docs.sparkSession) if templates is None else templates, "license")
     anchors = F.array(*map(F.lit, _anchors(templates))).cast("array<string>")
-    known = _hashed(templates, _whole("words"), "license").withColumn("notice", F.xxhash64("license", "runs", "short"))
+    numbered = _once(_numbered("words")).alias("numbered")
+    known = _hashed(templates.select("*", numbered), _whole("words"), "license", "numbered").withColumn("notice", F.xxhash64("license", "runs", "short"))
     wanted = [r[0] for r in known.select(F.explode(F.concat("runs", "short"))).distinct().collect()]
     brief = templates.select(F.size("words").alias("size"), F.explode(_whole("words")).alias("hash")).distinct().collect()
     runs = [_runs("words", n) for n in sorted({r["size"] for r in brief})]
@@ -143,19 +156,22 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_con
         .select("doc_id", "notice")
         .distinct()
     )
-    template = known.select("notice", "license", F.array_distinct(F.concat("runs", "short")).alias("parts"))
+    template = known.select("notice", "license", "numbered", F.array_distinct(F.concat("runs", "short")).alias("parts"))
     others = template.select(F.col("license").alias("other"), F.col("parts").alias("other_parts"))
     own = F.array_except("parts", "other_parts")
     marks = F.collect_set(F.when((F.col("license") != F.col("other")) & (F.size(own) > 0), own)).alias("marks")
-    template = template.crossJoin(F.broadcast(others)).groupBy("notice", "license", "parts").agg(marks)
+    template = template.crossJoin(F.broadcast(others)).groupBy("notice", "license", "numbered", "parts").agg(marks)
     told_apart = F.forall("marks", lambda m: F.arrays_overlap(m, F.concat("runs", "short")))
+    same_version = (F.size("numbered") == 0) | F.arrays_overlap("numbered", "runs")
     held = F.size(F.array_intersect(F.concat("runs", "short"), "parts")) / F.size("parts")
-    return (
+    licensed = (
         found.join(F.broadcast(template), "notice")
         .join(hashed, "doc_id")
-        .filter(told_apart)
+        .filter(told_apart & same_version)
         .select("doc_id", "license", held.alias("containment"))
         .filter(F.col("containment") >= min_containment)
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"))
     )
+    granted = F.max(F.col("license") != RESERVED).over(Window.partitionBy("doc_id"))
+    return licensed.withColumn("granted", granted).filter((F.col("license") != RESERVED) | ~F.col("granted")).drop("granted")

@@ -16,6 +16,7 @@ lexicon was not learned from.
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -41,6 +42,9 @@ SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 #: Phrases in which a term is harmless, whatever was learned.
 HARMLESS_PHRASES = ("clown fish", "trash can", "trash bin", "white trash bag", "sore loser rule", "idiot proof")
 
+#: The score of every document if there are no labels to learn from.
+UNKNOWN = 0.01
+
 #: Letters of the shortest stem.
 MIN_STEM = 4
 
@@ -152,8 +156,9 @@ def learn(
 
     Learns from at most ``max_documents`` labelled documents, chosen by a hash of
     their id: three quarters for the lexicon, the rest for the logistic function.
-    Words need ``min_documents`` toxic documents of their own, stems twice as many. Without labels, or
-    with labels of one kind only, every score is near that kind's share.
+    Words need ``min_documents`` toxic documents of their own, stems twice as many.
+    Without labels of both kinds there is nothing to tell apart: every document then
+    scores ``UNKNOWN``, as harmless.
     """
     chosen = (
         labels.filter("toxic IS NOT NULL")
@@ -176,6 +181,8 @@ def learn(
         "toxicity",
     )
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < share < 1:
+        return ToxicityModel({}, HARMLESS_PHRASES, (0.0, 0.0, 0.0, 0.0, math.log(UNKNOWN / (1 - UNKNOWN))))
     base = min(max(share, 0.01), 0.99)
     odds = base / (1 - base)
     words = pairs.groupBy("word").agg(F.count_distinct("bad").alias("bad"), F.count_distinct("good").alias("good"))
@@ -195,8 +202,14 @@ def learn(
     found = pairs.filter("bad IS NULL AND before <> ''").filter(F.col("word").isin(list(terms))).filter(F.col("goods") >= 3)
     phrases = tuple(sorted({f"{r['before']} {r['word']}" for r in found.select("before", "word").collect()} | set(HARMLESS_PHRASES)))
     lexicon = Lexicon(terms, phrases)
-    held = [(r["toxic"], *lexicon.features(r["text"])) for r in sample.filter("part = 0").select("toxic", "text").toLocalIterator()]
-    data = np.array(held, dtype=float).reshape(-1, 5)
+
+    def measured(rows: DataFrame) -> np.ndarray:
+        held = [(r["toxic"], *lexicon.features(r["text"])) for r in rows.select("toxic", "text").toLocalIterator()]
+        return np.array(held, dtype=float).reshape(-1, 5)
+
+    data = measured(sample.filter("part = 0"))
+    if len(np.unique(data[:, 0])) < 2:  # so few labels that this part lacks one kind
+        data = measured(sample)
     return ToxicityModel(terms, phrases, tuple(_logistic(data[:, 1:], data[:, 0]).tolist()))
 
 

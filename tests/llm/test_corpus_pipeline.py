@@ -24,3 +24,14 @@ def test_repeated_and_missing_ids(spark, small_dir):
     assert len(found) == len({r["doc_id"] for r in found})
     assert {r["doc_id"] for r in found if r["doc_id"] <= lost} == set(plain) - {lost}
     assert [r["text"] for r in found if r["doc_id"] > lost] == [plain[lost]]
+
+
+def test_without_labels_and_without_documents(spark, small_dir):
+    root = new_folder(spark, "corpus")
+    table(spark, small_dir, "documents").write.parquet(f"{root}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        table(spark, small_dir, name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    docs = table(spark, root, "documents")
+    assert corpus_pipeline.drop_toxic(spark, docs, root).count() == docs.count()
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), root).count() == 0
