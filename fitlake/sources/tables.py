@@ -9,7 +9,6 @@ cannot shift values into the wrong field.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,12 +120,13 @@ def replace_table(df: DataFrame, path: str) -> None:
 
     The new files are written beside the table and moved in once they are all
     there, so a job that fails while computing or writing leaves the old table as
-    it was. Only a stop during the moves needs a rerun.
+    it was. Only a stop during the moves needs a rerun, which also replaces the files
+    that were not moved.
     """
     spark = df.sparkSession
     root, name = os.path.split(path.rstrip("/"))
-    staged = f"{root}/_new-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(staged)
+    staged = f"{root}/_new-{name}"
+    df.write.mode("overwrite").parquet(staged)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     new = hadoop.Path(staged)
     files = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -4,8 +4,7 @@ Each micro-batch is cleaned like the batch job and upserted by key with the
 incremental merge (``fitlake.plans.incremental``), using the streaming epoch
 id and the stream's own id as the batch id. Spark replays an epoch with the same rows after a failure
 and the merge of an epoch id is idempotent, so the stored table is exactly
-once. Summaries are refreshed from per-bucket partials of the buckets the
-batch touched. Progress (source offsets) lives in the query's checkpoint; the
+once. Summaries get the changes that the batch makes to them. Progress (source offsets) lives in the query's checkpoint; the
 deduplication state is the stored table itself, so it never has to fit in
 executor memory.
 """
@@ -44,43 +43,29 @@ def raw_stream(
 
 @dataclass(frozen=True)
 class RollupTarget:
-    """A rollup maintained by a stream: its partials and, optionally, its stored summary."""
+    """A summary that a stream keeps current, and its folder."""
 
     rollup: inc.Rollup
-    partial_path: str
-    summary_path: str | None = None
+    summary_path: str
 
 
 def batch_writer(
     table: inc.KeyedTable,
     prepare: Callable[[DataFrame], DataFrame],
-    staging_root: str,
     targets: Sequence[RollupTarget] = (),
     after: Callable[[SparkSession], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: clean, merge by key, refresh rollups, then ``after``."""
+    """The ``foreachBatch`` function: clean, merge by key, refresh summaries, then ``after``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         # Epochs start from 0 in every new stream; its id keeps them apart.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch_id = f"{stream_id}-{epoch_id:012d}"
-        touched = inc.merge_batch(spark, table, prepare(batch), batch_id, staging_root)
+        inc.merge_batch(spark, table, prepare(batch), batch_id)
         for t in targets:
-            groups = inc.refresh_partials(
-                spark, table, t.rollup, t.partial_path, touched, batch_id, f"{staging_root}/{t.partial_path.rsplit('/', 1)[-1]}"
-            )
-            if t.summary_path and groups is not None:
-                inc.refresh_summary_groups(
-                    spark,
-                    t.rollup,
-                    t.partial_path,
-                    t.summary_path,
-                    groups,
-                    batch_id,
-                    f"{staging_root}/{t.summary_path.rsplit('/', 1)[-1]}",
-                )
-        if after is not None and touched:
+            inc.refresh_summary(spark, table, t.rollup, t.summary_path, batch_id)
+        if after is not None:
             after(spark)
 
     return write

@@ -91,13 +91,13 @@ def test_merge_is_independent_of_split_and_order(spark, odd_dir):
     expected = cleaning.prepare_workouts(raw)
     for n, reverse in ((1, False), (3, True), (5, False)):
         root = _scratch()
-        table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order, buckets=8)
+        table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order)
         batches = _split(raw, n)
         if reverse:
             batches = batches[::-1]
-        inc.merge_batches(spark, table, batches, f"{root}/s", cleaning.workout_rows)
+        inc.merge_batches(spark, table, batches, cleaning.workout_rows)
         assert _same(inc.read_current(spark, table), expected)
-        inc.merge_batches(spark, table, batches[:1], f"{root}/s2", cleaning.workout_rows)
+        inc.merge_batches(spark, table, batches[:1], cleaning.workout_rows)
         assert _same(inc.read_current(spark, table), expected)
 
 
@@ -152,9 +152,9 @@ def test_raw_csv_may_be_one_file_or_a_folder(spark, odd_dir):
 def test_later_calls_add_their_batches(spark, odd_dir):
     raw = read_raw(spark, odd_dir, "workout_logs")
     root = _scratch()
-    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order, buckets=8)
+    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order)
     for batch in _split(raw, 2):
-        inc.merge_batches(spark, table, [batch], f"{root}/s", cleaning.workout_rows)
+        inc.merge_batches(spark, table, [batch], cleaning.workout_rows)
     assert _same(inc.read_current(spark, table), cleaning.prepare_workouts(raw))
 
 
@@ -165,7 +165,7 @@ def test_a_new_stream_over_a_stored_table_adds_its_rows(spark, odd_dir):
         part.write.parquet(f"{root}/in{i}/workout_logs.parquet")  # a folder of part files
         source = ingest.raw_stream(spark, f"{root}/in{i}/workout_logs.parquet", "workout_logs")
         table = jobs.workouts_table(root)
-        writer = ingest.batch_writer(table, cleaning.workout_rows, f"{root}/_staging")
+        writer = ingest.batch_writer(table, cleaning.workout_rows)
         ingest.run_until_caught_up(source, writer, f"{root}/_checkpoint{i}")
     assert _same(inc.read_current(spark, table), cleaning.prepare_workouts(raw))
 
@@ -180,26 +180,24 @@ def test_streams_read_tables_stored_as_folders(spark, odd_dir):
 def test_summary_refresh_equals_full_summary(spark, odd_dir):
     raw = read_raw(spark, odd_dir, "workout_logs")
     root = _scratch()
-    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order, buckets=8)
+    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order)
     inc.merge_batches(
         spark,
         table,
         _split(raw, 4),
-        f"{root}/s",
         cleaning.workout_rows,
         rollup=inc.WORKOUT_SUMMARY_ROLLUP,
-        partial_path=f"{root}/p",
         summary_path=f"{root}/summary",
     )
     expected = summaries.workout_summary(cleaning.prepare_workouts(raw))
-    assert _same(inc.read_summary(spark, f"{root}/summary").select(*expected.columns), expected)
+    assert _same(inc.read_summary(spark, inc.WORKOUT_SUMMARY_ROLLUP, f"{root}/summary").select(*expected.columns), expected)
 
 
 def test_member_upsert_equals_prepare(spark, odd_dir):
     raw = read_raw(spark, odd_dir, "members")
     root = _scratch()
-    table = inc.KeyedTable(f"{root}/m", "member_id", MEMBERS_RULE.order, buckets=4)
-    inc.merge_batches(spark, table, _split(raw, 3)[::-1], f"{root}/s", cleaning.member_rows)
+    table = inc.KeyedTable(f"{root}/m", "member_id", MEMBERS_RULE.order)
+    inc.merge_batches(spark, table, _split(raw, 3)[::-1], cleaning.member_rows)
     assert _same(inc.read_current(spark, table), cleaning.prepare_members(raw))
 
 
@@ -209,7 +207,7 @@ def test_stream_restart_is_exactly_once(spark, odd_dir):
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(4))
     raw.repartition(4, slot).write.parquet(f"{root}/landing")
     table = jobs.workouts_table(root)
-    writer = ingest.batch_writer(table, cleaning.workout_rows, f"{root}/_staging")
+    writer = ingest.batch_writer(table, cleaning.workout_rows)
 
     def stop_after_second(batch, epoch_id):
         writer(batch, epoch_id)
@@ -257,27 +255,48 @@ def test_report_schemas_match_the_reports(spark, small_dir):
 def test_summary_survives_a_stop_between_merge_and_refresh(spark, odd_dir):
     raw = read_raw(spark, odd_dir, "workout_logs")
     root = _scratch()
-    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order, buckets=8)
+    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order)
     batches = _split(raw, 3)
     rollup = {
         "rollup": inc.WORKOUT_SUMMARY_ROLLUP,
-        "partial_path": f"{root}/p",
         "summary_path": f"{root}/summary",
     }
-    inc.merge_batches(spark, table, batches[:-1], f"{root}/s", cleaning.workout_rows, run_id="batch", **rollup)
+    inc.merge_batches(spark, table, batches[:-1], cleaning.workout_rows, run_id="batch", **rollup)
     # The last batch is merged, then the job stops before its summary refresh.
-    inc.merge_batch(spark, table, cleaning.workout_rows(batches[-1]), "batch-000002", f"{root}/s")
+    inc.merge_batch(spark, table, cleaning.workout_rows(batches[-1]), "batch-000002")
     # Rerunning the whole sequence replays finished merges and completes the refresh.
-    inc.merge_batches(spark, table, batches, f"{root}/s", cleaning.workout_rows, run_id="batch", **rollup)
+    inc.merge_batches(spark, table, batches, cleaning.workout_rows, run_id="batch", **rollup)
     expected = summaries.workout_summary(cleaning.prepare_workouts(raw))
-    assert _same(inc.read_summary(spark, f"{root}/summary").select(*expected.columns), expected)
+    assert _same(inc.read_summary(spark, inc.WORKOUT_SUMMARY_ROLLUP, f"{root}/summary").select(*expected.columns), expected)
 
 
-def test_a_bucket_left_without_dated_rows_keeps_no_old_partials(spark):
+def test_a_day_left_without_rows_disappears(spark):
     # Made-up log: a later batch replaces the only dated row with an undated one of another member.
     root = _scratch()
-    table = inc.KeyedTable(f"{root}/t", "log_id", ("member_id",), buckets=1)
+    table = inc.KeyedTable(f"{root}/t", "log_id", ("member_id",))
     schema = "log_id string, member_id string, workout_date date, calories_burned int"
     batches = [spark.createDataFrame([row], schema) for row in (("L1", "B", dt.date(2025, 1, 1), 300), ("L1", "A", None, 300))]
-    inc.merge_batches(spark, table, batches, f"{root}/s", lambda df: df, rollup=inc.WORKOUT_DAY_ROLLUP, partial_path=f"{root}/p")
-    assert inc.summary_from_partials(spark, inc.WORKOUT_DAY_ROLLUP, f"{root}/p").count() == 0
+    inc.merge_batches(spark, table, batches, lambda df: df, rollup=inc.WORKOUT_DAY_ROLLUP, summary_path=f"{root}/p")
+    assert inc.read_summary(spark, inc.WORKOUT_DAY_ROLLUP, f"{root}/p").count() == 0
+
+
+def test_a_batch_leaves_stored_files_alone_and_tables_can_be_compacted(spark, odd_dir):
+    raw = read_raw(spark, odd_dir, "workout_logs")
+    root, rollup = _scratch(), inc.WORKOUT_SUMMARY_ROLLUP
+    table = inc.KeyedTable(f"{root}/t", "log_id", WORKOUTS_RULE.order)
+    summary = summaries.workout_summary(cleaning.prepare_workouts(raw))
+
+    def files():
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+
+    first, second, third = _split(raw, 3)
+    inc.merge_batches(spark, table, [first], cleaning.workout_rows, rollup, f"{root}/summary")
+    before = files()
+    inc.merge_batches(spark, table, [second], cleaning.workout_rows, rollup, f"{root}/summary", run_id="second")
+    assert before.items() <= files().items()
+    inc.compact(spark, table)
+    inc.compact_summary(spark, rollup, f"{root}/summary")
+    inc.merge_batches(spark, table, [second], cleaning.workout_rows, rollup, f"{root}/summary", run_id="second")
+    inc.merge_batches(spark, table, [third], cleaning.workout_rows, rollup, f"{root}/summary")
+    assert _same(inc.read_current(spark, table), cleaning.prepare_workouts(raw))
+    assert _same(inc.read_summary(spark, rollup, f"{root}/summary").select(*summary.columns), summary)
