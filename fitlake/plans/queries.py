@@ -16,6 +16,7 @@ from fitlake.operators import (
     activity,
     audits,
     cleaning,
+    engagement,
     generate,
     models,
     rebalance,
@@ -25,7 +26,7 @@ from fitlake.operators import (
     transitions,
     trends,
 )
-from fitlake.plans import etl
+from fitlake.plans import etl, presence
 from fitlake.plans.gym import GymData
 from fitlake.plans.workspace import new_folder
 from fitlake.schemas import CLEANING_RULES, RAW_SCHEMAS, RAW_TABLES, STORED_SCHEMAS
@@ -506,6 +507,42 @@ def monthly_sessions_as_reported(spark: SparkSession, data_dir: str) -> DataFram
     return trends.monthly_sessions_as_reported(GymData(spark, data_dir).raw("workout_deliveries"))
 
 
+def session_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, members and calories by plan, gender and month, with every subtotal."""
+    gym = GymData(spark, data_dir)
+    return engagement.session_subtotals(gym.workouts, gym.members)
+
+
+def training_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long members keep training after their first workout, in the year to 30 June 2025."""
+    return engagement.training_survival(GymData(spark, data_dir).workouts, date(2024, 7, 1), date(2025, 6, 30))
+
+
+def weekly_plan_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which workout plans members combine within a week."""
+    return engagement.weekly_plan_combinations(GymData(spark, data_dir).workouts)
+
+
+def last_meal_before_workout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workout with the member's latest meals before it."""
+    gym = GymData(spark, data_dir)
+    return engagement.last_meal_before_workout(gym.workouts, gym.diet)
+
+
+def training_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks from which members lastingly train more or less, in the 52 weeks from 1 July 2024."""
+    return engagement.training_level_shifts(GymData(spark, data_dir).workouts, date(2024, 7, 1))
+
+
+def active_members_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who trained in every period between the 1st and 15th days of a year's months, from a small stored table."""
+    root = new_folder(spark, "presence")
+    presence.add_workouts(spark, root, GymData(spark, data_dir).workouts, "all")
+    days = [date(2024 + (m > 11), m % 12 + 1, d) for m in range(6, 18) for d in (1, 15)]
+    periods = spark.createDataFrame([(a, b) for a in days for b in days if a <= b], "from_date date, to_date date")
+    return presence.members_in_periods(spark, root, periods)
+
+
 def weekly_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per plan expected in the eight weeks from 5 May 2025, beside what came."""
     return trends.weekly_session_forecast(GymData(spark, data_dir).workouts, date(2025, 5, 5))

@@ -49,6 +49,11 @@ class RollupTarget:
     summary_path: str
 
 
+def epoch_name(spark: SparkSession, epoch_id: int) -> str:
+    """A batch id for an epoch of the running stream. Epochs start from 0 in every new stream; its id keeps them apart."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch_id:012d}"
+
+
 def batch_writer(
     table: inc.KeyedTable,
     prepare: Callable[[DataFrame], DataFrame],
@@ -59,9 +64,7 @@ def batch_writer(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        # Epochs start from 0 in every new stream; its id keeps them apart.
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch_id = f"{stream_id}-{epoch_id:012d}"
+        batch_id = epoch_name(spark, epoch_id)
         inc.merge_batch(spark, table, prepare(batch), batch_id)
         for t in targets:
             inc.refresh_summary(spark, table, t.rollup, t.summary_path, batch_id)
