@@ -159,7 +159,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame, path: str = "source", thr
     apart, and all candidates or none are returned. Null texts hold no secret.
     """
     columns = ["value", "before", "after", "path", "is_secret"]
-    labelled = findings.select(*columns).filter("value IS NOT NULL AND is_secret IS NOT NULL")
+    labelled = findings.select(*columns).filter("value <> '' AND is_secret IS NOT NULL")
     taken = labelled.orderBy(F.xxhash64(*columns), *columns).limit(TRAINING_FINDINGS).toPandas()
     known = _known(taken)
 

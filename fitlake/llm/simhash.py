@@ -33,6 +33,9 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
 
+#: Fingerprints of more than this fraction of all documents are common.
+COMMON = 2_000
+
 #: Row v holds the eight bits of byte v, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -145,7 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     empty table gives an empty result; other columns are ignored.
     """
     marks = saved(fingerprints(docs.filter("doc_id IS NOT NULL"), words), "fingerprints")
-    reps = marks.groupBy("bits").agg(F.min("doc_id").alias("rep"))
+    reps = marks.groupBy("bits").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     keys = F.array(*(F.struct(F.lit(i).alias("block"), F.col("bits").bitwiseAND(F.lit(m)).alias("common")) for i, m in enumerate(_blocks(radius))))
     sharded = reps.select("bits", "rep", F.explode(keys).alias("k")).select("k.block", "k.common", "bits", "rep")
     links = (
@@ -154,8 +157,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
         .mapInPandas(_tree_links(radius), "a long, b long")
     )
     joined = components(links)
-    classes = reps.join(joined, reps.rep == joined.node, "left").select("bits", F.coalesce("component", "rep").alias("component_id"))
-    return marks.join(classes, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    classes = reps.join(joined, reps.rep == joined.node, "left").select("bits", F.coalesce("component", "rep").alias("component_id"), "copies")
+    # Fewer than COMMON fingerprints can have more than that share of the documents. They go to the
+    # documents, so that a large group of copies does not meet in one task.
+    common = F.col("copies") * COMMON > marks.count()
+    few = saved(classes.filter(common).select("bits", "component_id"), "common-fingerprints")
+    often = marks.join(F.broadcast(few), "bits")
+    rest = marks.join(F.broadcast(few), "bits", "left_anti").join(classes.filter(~common).select("bits", "component_id"), "bits")
+    named = often.unionByName(rest)
+    return named.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
