@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitlake.llm.documents import one_row_per_id
+from fitlake.llm.skew import with_class
 from fitlake.operators.components import components
 from fitlake.plans.workspace import saved
 
@@ -33,9 +34,6 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
 
-#: Fingerprints of more than this fraction of all documents are common.
-COMMON = 2_000
-
 #: Row v holds the eight bits of byte v, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -158,13 +156,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     )
     joined = components(links)
     classes = reps.join(joined, reps.rep == joined.node, "left").select("bits", F.coalesce("component", "rep").alias("component_id"), "copies")
-    # Fewer than COMMON fingerprints can have more than that share of the documents. They go to the
-    # documents, so that a large group of copies does not meet in one task.
-    common = F.col("copies") * COMMON > marks.count()
-    few = saved(classes.filter(common).select("bits", "component_id"), "common-fingerprints")
-    often = marks.join(F.broadcast(few), "bits")
-    rest = marks.join(F.broadcast(few), "bits", "left_anti").join(classes.filter(~common).select("bits", "component_id"), "bits")
-    named = often.unionByName(rest)
+    named = with_class(marks, saved(classes, "fingerprint-groups"), ["bits"], marks.count())
     return named.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
