@@ -7,6 +7,7 @@ Examples (also work as ``spark-submit fitlake/__main__.py ...``)::
     python -m fitlake reports /data/processed /data/reports --database gym
     python -m fitlake stored /data/processed --report top_members
     python -m fitlake stored /data/processed --sql "SELECT count(*) FROM members"
+    python -m fitlake changes /data/processed-monday /data/processed-tuesday /data/changes
     python -m fitlake query trainer_ranking /data/raw --show 20
     python -m fitlake query weekly_member_activity /data/raw --out /data/weekly
 """
@@ -18,7 +19,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fitlake.plans import etl
+from fitlake.plans import changes, etl
 from fitlake.plans import queries as named
 from fitlake.sources import catalog
 from fitlake.streaming import jobs as streaming
@@ -53,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     what.add_argument("--report", choices=etl.REPORTS)
     what.add_argument("--sql", help="a statement with bare table names")
     ask.add_argument("--database", default="fitlake")
+    differ = sub.add_parser("changes", help="store and count the rows that differ between two sets of stored tables")
+    differ.add_argument("earlier_root")
+    differ.add_argument("later_root")
+    differ.add_argument("out_root")
     one = sub.add_parser("query", help="run one named query over a folder of raw tables")
     one.add_argument("name", choices=sorted(_named_queries()))
     one.add_argument("raw_root")
@@ -73,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports":
         catalog.register_tables(spark, args.database, args.stored_root)
         etl.run_reports(spark, args.database, args.out_root).show()
+    elif args.command == "changes":
+        changes.store_changes(spark, args.earlier_root, args.later_root, args.out_root).show()
     elif args.command == "stored":
         catalog.register_tables(spark, args.database, args.stored_root)
         answer = etl.stored_report(spark, args.database, args.report) if args.report else catalog.query(spark, args.database, args.sql)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from fitlake.operators import (
     activity,
+    anonymity,
     audits,
     cleaning,
     engagement,
@@ -543,6 +544,12 @@ def active_members_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.members_in_periods(spark, root, periods)
 
 
+def anonymous_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' body data and training in groups of ten or more, fit to leave the gym."""
+    data = GymData(spark, data_dir)
+    return anonymity.anonymous_release(data.members, data.workouts)
+
+
 def weekly_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per plan expected in the eight weeks from 5 May 2025, beside what came."""
     return trends.weekly_session_forecast(GymData(spark, data_dir).workouts, date(2025, 5, 5))
