@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -64,10 +63,11 @@ class Vocabulary:
     def __reduce__(self):
         return Vocabulary, (self.ranks, self.pattern)
 
-    def _match(self, match: str) -> tuple[int, ...]:
+    def _match(self, match: str) -> bytes:
+        """The encoding of a match of the split pattern, four bytes a token, which are quick to join."""
         data = match.encode("utf-8", "surrogatepass")
         whole = self.ranks.get(data)
-        return self._reduced(data) if whole is None else (whole,)
+        return np.array(self._reduced(data) if whole is None else (whole,), dtype=np.int32).tobytes()
 
     def _reduced(self, data: bytes) -> tuple[int, ...]:
         """Halves encoded recursively and joined; short byte strings repeat too often to be cut further."""
@@ -110,7 +110,7 @@ class Vocabulary:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of ``text``; a null text has none."""
-        return np.fromiter(chain.from_iterable(map(self.of_match.__getitem__, self.matches(text or ""))), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.of_match.__getitem__, self.matches(text or ""))), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
