@@ -41,45 +41,47 @@ def _rolling(ids: np.ndarray, size: int) -> np.ndarray:
 
 
 class Passages:
-    """Benchmark items indexed by the hashes of their runs of ``min_match`` words."""
+    """Benchmark items indexed by the hashes of their runs of ``min_match`` words, shorter ones by that of all their words."""
 
     def __init__(self, items: list[tuple[int, str | None]], min_match: int = MIN_MATCH):
         self.size = min_match
         self.numbers: dict[str, int] = {}
-        self.items, self.seeds = [], defaultdict(list)
+        self.items: list[tuple[int, np.ndarray]] = []
+        self.seeds: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = _WORD.findall((text or "").lower())
             ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], dtype=np.int64)
-            if len(ids) >= min_match:
-                for at, value in enumerate(_rolling(ids, min_match).tolist()):
-                    self.seeds[value].append((len(self.items), at))
+            if len(ids):
+                size = min(min_match, len(ids))
+                for at, value in enumerate(_rolling(ids, size).tolist()):
+                    self.seeds[size][value].append((len(self.items), at))
                 self.items.append((item_id, ids))
-        self.hashes = np.array(sorted(self.seeds), dtype=np.uint64)
+        self.hashes = {size: np.array(sorted(seeds), dtype=np.uint64) for size, seeds in self.seeds.items()}
 
     def leaks(self, text: str | None) -> list[tuple[int, float, int]]:
         """Item id, share of its words under tiles, and longest tile, for each item that shares a seed."""
         words = _WORD.findall((text or "").lower())
-        if len(words) < self.size or not len(self.hashes):
-            return []
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        values = _rolling(ids, self.size)
-        near = np.searchsorted(self.hashes, values)
-        hits = np.flatnonzero(self.hashes[np.minimum(near, len(self.hashes) - 1)] == values)
         shared = defaultdict(list)
-        for there in hits.tolist():
-            for item, here in self.seeds[int(values[there])]:
-                if (self.items[item][1][here : here + self.size] == ids[there : there + self.size]).all():
-                    shared[item].append((there - here, here))
+        for size, hashes in self.hashes.items():
+            values = _rolling(ids, size)
+            near = np.searchsorted(hashes, values)
+            hits = np.flatnonzero(hashes[np.minimum(near, len(hashes) - 1)] == values)
+            for there in hits.tolist():
+                for item, here in self.seeds[size][int(values[there])]:
+                    if (self.items[item][1][here : here + size] == ids[there : there + size]).all():
+                        shared[item].append((there - here, here))
         return [(self.items[item][0], *self._tile(len(self.items[item][1]), found)) for item, found in shared.items()]
 
     def _tile(self, length: int, seeds: list[tuple[int, int]]) -> tuple[float, int]:
         """Greedy tiling of an item from seeds, given as (offset of the document to the item, place in the item)."""
+        least = min(self.size, length)
         matches: list[list[int]] = []
         for shift, here in sorted(seeds):
             if matches and matches[-1][0] == shift and here <= matches[-1][2]:
-                matches[-1][2] = here + self.size
+                matches[-1][2] = here + least
             else:
-                matches.append([shift, here, here + self.size])
+                matches.append([shift, here, here + least])
         marked, used, longest = np.zeros(length, dtype=bool), set(), 0
         by_size = defaultdict(list)
         for shift, start, end in matches:
@@ -95,7 +97,7 @@ class Passages:
                     longest = max(longest, size)
                 else:  # what is left of it competes again, at its new length
                     for part in parts:
-                        if len(part) >= self.size:
+                        if len(part) >= least:
                             by_size[len(part)].append((shift, int(part[0]), int(part[-1]) + 1))
         return float(marked.mean()), longest
 
@@ -109,8 +111,9 @@ def leaked_passages(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``coverage`` and ``longest_match`` for every item that a document contains.
 
-    Letter case and punctuation do not matter. Null texts contain nothing; items of
-    fewer than ``min_match`` words are never found. Other columns are ignored.
+    Letter case and punctuation do not matter. Null texts contain nothing. Items of
+    fewer than ``min_match`` words are found where all their words stand in a row; items
+    without words never are. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -137,6 +140,10 @@ def leaked_passages(
     return reduce(DataFrame.union, map(search, range(blocks)))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged."""
-    return docs.join(leaked_passages(docs, benchmark, **limits).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, **limits) -> DataFrame:
+    """The documents that contain no benchmark item, unchanged.
+
+    Items of fewer than ``min_match`` words remove nothing: clean texts hold such phrases too.
+    """
+    leaks = leaked_passages(docs, benchmark, min_match, **limits).filter(F.col("longest_match") >= min_match)
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")

@@ -132,3 +132,27 @@ def test_long_vectors_are_found_from_any_direction(spark):
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:10]) & set(group["vec_id"]))
     assert hits / 3000 >= 0.95
+
+
+def test_rows_compared_grow_far_slower_than_the_table(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 150)  # partitions are also cut into blocks
+    rng = np.random.default_rng(3)
+    compared = {}
+    for size in (3_000, 30_000):
+        groups = size // 50
+        centres = rng.normal(size=(15, 16))[rng.integers(15, size=groups)] * 2 + rng.normal(size=(groups, 16))
+        x = centres[rng.integers(groups, size=size)] + rng.normal(size=(size, 16)) / 2
+        table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+        queries = table.filter(f"vec_id % {size // 150} = 0")
+        small = {"sample": 800, "partition_rows": 150}  # a sample that tells 20 partitions apart
+        placed, asked, _ = vector_search.partitioned(vector_search.usable(table), vector_search.usable(queries), **small)
+        assert placed.count() == size and asked.select("vec_id").distinct().count() == 150
+        compared[size] = asked.join(placed.groupBy("part").count(), "part").agg({"count": "sum"}).first()[0] / 150
+        found = vector_search.nearest(table, queries, k=20, **small).toPandas()
+        hits = 0
+        for query, group in found.groupby("query_id"):
+            scores = x @ x[query]
+            scores[query] = -np.inf
+            hits += len(set(np.argsort(-scores)[:20]) & set(group["vec_id"]))
+        assert len(found) == 3000 and hits / 3000 >= 0.9
+    assert compared[30_000] < 4 * compared[3_000]
