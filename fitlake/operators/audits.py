@@ -148,23 +148,18 @@ def quarantine_rows(raw: DataFrame, rule: CleaningRule) -> DataFrame:
     is kept and the others are counted. Raw rows keep their text exactly.
     """
     raw_cols = raw.columns
-    missing = _missing(raw, rule.required)
-    incomplete = (
-        row_versions(raw.filter(missing))
-        .withColumn("reason", F.lit("missing_required"))
-        .withColumnRenamed("copies", "dropped")
-    )
-    versions = row_versions(raw.filter(~missing)).withColumn("_parsed", strict_date(rule.date_col))
+    versions = row_versions(raw).withColumns({"_missing": _missing(raw, rule.required), "_parsed": strict_date(rule.date_col)})
     order = [c if c != rule.date_col else "_parsed" for c in rule.order]
-    w = Window.partitionBy(rule.key).orderBy(*order_columns(order), F.col(rule.date_col).asc_nulls_last())
-    duplicates = (
-        versions.withColumn("_first", F.row_number().over(w) == 1)
-        .withColumn("dropped", F.col("copies") - F.when(F.col("_first"), 1).otherwise(0))
-        .filter(F.col("dropped") > 0)
-        .withColumn("reason", F.lit("duplicate"))
+    # Incomplete rows compete with none; the hash spreads those that share a key, such as null.
+    alone = F.when(F.col("_missing"), F.xxhash64(*raw_cols))
+    w = Window.partitionBy(rule.key, alone).orderBy(*order_columns(order), F.col(rule.date_col).asc_nulls_last())
+    kept = F.when(~F.col("_missing") & (F.col("_rank") == 1), 1).otherwise(0)
+    return (
+        versions.withColumn("_rank", F.row_number().over(w))
+        .withColumn("dropped", (F.col("copies") - kept).cast("bigint"))
+        .filter("dropped > 0")
+        .select(*raw_cols, F.when(F.col("_missing"), "missing_required").otherwise("duplicate").alias("reason"), "dropped")
     )
-    cols = [*raw_cols, "reason", F.col("dropped").cast("bigint").alias("dropped")]
-    return incomplete.select(*cols).unionByName(duplicates.select(*cols))
 
 
 def quarantine_summary(table: str, rows: DataFrame, key: str) -> DataFrame:
