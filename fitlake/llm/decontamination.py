@@ -34,9 +34,10 @@ _BASE = np.uint64(0x100000001B3)
 
 def _rolling(ids: np.ndarray, size: int) -> np.ndarray:
     """Karp-Rabin hash of each run of ``size`` word numbers."""
-    value = np.zeros(max(0, len(ids) - size + 1), dtype=np.uint64)
+    count = max(0, len(ids) - size + 1)
+    value = np.zeros(count, dtype=np.uint64)
     for i in range(size):
-        value = value * _BASE + ids[i : len(ids) - size + 1 + i].astype(np.uint64)
+        value = value * _BASE + ids[i : i + count].astype(np.uint64)
     return value
 
 
