@@ -73,3 +73,8 @@ def test_member_totals_are_aggregated_before_the_member_join(spark, small_dir):
     plan = _plan(q.trainer_performance(spark, small_dir))
     join_at = plan.find("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_registrations_are_not_broadcast(spark, small_dir):
+    # Registrations and their names grow with the members and must not pass through the driver.
+    assert "Broadcast" not in _plan(q.near_duplicate_members(spark, small_dir))
