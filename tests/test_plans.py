@@ -78,3 +78,9 @@ def test_member_totals_are_aggregated_before_the_member_join(spark, small_dir):
 def test_registrations_are_not_broadcast(spark, small_dir):
     # Registrations and their names grow with the members and must not pass through the driver.
     assert "Broadcast" not in _plan(q.near_duplicate_members(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["member_segments_kmeans", "member_churn_model"])
+def test_models_clean_the_logs_once(spark, small_dir, name):
+    # Cleaning keeps one row for each key by a window; scoring must read saved features instead of cleaning again.
+    assert "Window" not in _plan(getattr(q, name)(spark, small_dir))
