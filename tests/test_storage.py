@@ -239,6 +239,16 @@ def test_watermarked_weeks_are_iso_weeks(spark, small_dir):
     assert joined.filter(F.col("sessions") > F.col("all_sessions")).count() == 0
 
 
+def test_streams_remember_keys_outside_the_heap(spark, small_dir):
+    out, setting = _scratch(), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    rows = cleaning.workout_rows(ingest.raw_stream(spark, f"{small_dir}/workout_logs.parque[t]", "workout_logs"))
+    query = ingest.append_to_files(ingest.weekly_activity_watermarked(rows), f"{out}/weeks", f"{out}/_cp")
+    state = query.lastProgress["stateOperators"]
+    assert state and all(any("rocksdb" in name for name in operator["customMetrics"]) for operator in state)
+    assert spark.conf.get(setting, None) == before
+
+
 def test_report_schemas_match_the_reports(spark, small_dir):
     from fitlake.schemas import struct_type
 
