@@ -84,3 +84,9 @@ def test_registrations_are_not_broadcast(spark, small_dir):
 def test_models_clean_the_logs_once(spark, small_dir, name):
     # Cleaning keeps one row for each key by a window; scoring must read saved features instead of cleaning again.
     assert "Window" not in _plan(getattr(q, name)(spark, small_dir))
+
+
+def test_subtotals_do_not_repeat_member_rows(spark, small_dir):
+    # Each row is repeated for all eight subtotals, so it must be a sum already and not one of a member.
+    repeated = [line for line in _plan(q.session_subtotals(spark, small_dir)).splitlines() if "Expand" in line]
+    assert repeated and not any("member_id" in line for line in repeated)
