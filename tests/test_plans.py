@@ -90,3 +90,8 @@ def test_subtotals_do_not_repeat_member_rows(spark, small_dir):
     # Each row is repeated for all eight subtotals, so it must be a sum already and not one of a member.
     repeated = [line for line in _plan(q.session_subtotals(spark, small_dir)).splitlines() if "Expand" in line]
     assert repeated and not any("member_id" in line for line in repeated)
+
+
+def test_days_of_meals_and_workouts_are_put_in_order_once(spark, small_dir):
+    # Joining the days of both logs to each other would hold two more sorted copies of them in each task.
+    assert "FullOuter" not in _plan(q.last_meal_before_workout(spark, small_dir))
