@@ -6,7 +6,9 @@ import pytest
 
 from fitlake.operators import reports
 from fitlake.plans import etl
+from fitlake.plans import incremental as inc
 from fitlake.plans import queries as q
+from fitlake.plans.workspace import new_folder
 
 
 def _plan(df) -> str:
@@ -95,3 +97,12 @@ def test_subtotals_do_not_repeat_member_rows(spark, small_dir):
 def test_days_of_meals_and_workouts_are_put_in_order_once(spark, small_dir):
     # Joining the days of both logs to each other would hold two more sorted copies of them in each task.
     assert "FullOuter" not in _plan(q.last_meal_before_workout(spark, small_dir))
+
+
+def test_stored_batches_are_dealt_by_key_before_they_are_sorted(spark):
+    # A task reads a large piece of the stored files; it must not sort all of it at once.
+    table = inc.KeyedTable(f"{new_folder(spark, 'merge')}/logs", "id", ("value",))
+    inc.merge_batches(spark, table, [spark.range(9).selectExpr("id", f"{n} AS value") for n in (2, 1)], lambda df: df)
+    current = inc.read_current(spark, table)
+    assert "Sort" not in _plan(current).split("Exchange", 1)[1]
+    assert [tuple(r) for r in current.orderBy("id").collect()] == [(i, 1) for i in range(9)]
