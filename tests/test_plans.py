@@ -9,6 +9,7 @@ from fitlake.plans import etl
 from fitlake.plans import incremental as inc
 from fitlake.plans import queries as q
 from fitlake.plans.workspace import new_folder
+from fitlake.sources.tables import write_table
 
 
 def _plan(df) -> str:
@@ -106,3 +107,8 @@ def test_stored_batches_are_dealt_by_key_before_they_are_sorted(spark):
     current = inc.read_current(spark, table)
     assert "Sort" not in _plan(current).split("Exchange", 1)[1]
     assert [tuple(r) for r in current.orderBy("id").collect()] == [(i, 1) for i in range(9)]
+
+
+def test_stored_tables_are_written_small(spark, tmp_path):
+    write_table(spark.range(9), str(tmp_path), "ids")
+    assert list((tmp_path / "ids").glob("part-*.zstd.parquet"))
