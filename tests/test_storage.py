@@ -29,6 +29,18 @@ def _same(a, b) -> bool:
     return diff["mismatched"] == 0 and back["mismatched"] == 0
 
 
+def test_comparison_moves_only_rows_of_parts_that_differ(spark):
+    rows = spark.range(2000).selectExpr("CAST(id % 1500 AS string) AS k", "id % 7 AS v", "IF(id % 3 = 0, NULL, id / 2) AS w")
+    same = audits.multiset_difference(rows, rows.repartition(3))
+    assert tuple(same.first()) == (2000, 0)
+    assert "Range" not in same._jdf.queryExecution().optimizedPlan().toString()
+    # One value changed and one row there twice more.
+    other = rows.withColumn("v", F.when(F.col("k") != "1400", F.col("v"))).union(rows.filter("k = '1300'")).union(rows.filter("k = '1300'"))
+    assert tuple(audits.multiset_difference(other, rows).first()) == (2002, 3)
+    assert tuple(audits.multiset_difference(rows, other).first()) == (2000, 1)
+    assert tuple(audits.multiset_difference(rows.limit(0), rows).first()) == (0, 0)
+
+
 def test_refresh_twice_gives_the_same_tables(spark, small_dir):
     out = _scratch()
     first = {r["table_name"]: r["row_count"] for r in etl.run_pipeline(spark, small_dir, out).collect()}
