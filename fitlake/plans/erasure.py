@@ -9,15 +9,15 @@ summary counted it.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitlake.plans.etl import run_pipeline
-from fitlake.plans.workspace import new_folder
-from fitlake.schemas import RAW_SCHEMAS, STORED_SCHEMAS, STORED_TABLES, struct_type
-from fitlake.sources.tables import raw_parquet_path, read_raw, read_stored
+from fitlake.schemas import STORED_SCHEMAS, STORED_TABLES, struct_type
+from fitlake.sources.tables import move_table, raw_parquet_path, read_raw, read_stored
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +32,18 @@ def person_key(member_id: str = "member_id") -> Column:
 def _erase_raw(spark: SparkSession, raw_root: str, name: str, people: DataFrame) -> None:
     """Replace a raw table by its rows of other people; one without rows of ``people`` is left alone.
 
-    The remaining rows are first written elsewhere, so they outlive a stop while
-    the table is replaced; the log names the folder. It is emptied at the end.
+    The remaining rows are first written to a new folder beside the table, and their files
+    are then moved in. They outlive a stop meanwhile, in the table or in that folder, which the log names.
     """
     rows = read_raw(spark, raw_root, name)
     theirs = person_key() == F.col("_person")
     if rows.join(people, theirs, "left_semi").isEmpty():
         return
-    copy = new_folder(spark, f"erasure-{name}")
-    rows.join(people, theirs, "left_anti").write.parquet(copy)
-    log.info("replacing raw %s from %s", name, copy)
-    spark.read.schema(RAW_SCHEMAS[name]).parquet(copy).write.mode("overwrite").parquet(raw_parquet_path(raw_root, name))
-    spark.createDataFrame([], struct_type(RAW_SCHEMAS[name])).write.mode("overwrite").parquet(copy)
+    path = raw_parquet_path(raw_root, name)
+    rest = f"{raw_root}/_remaining-{name}-{uuid.uuid4().hex}"
+    rows.join(people, theirs, "left_anti").write.parquet(rest)
+    log.info("replacing raw %s from %s", name, rest)
+    move_table(spark, rest, path, rows.schema)
 
 
 def erase_members(spark: SparkSession, raw_root: str, out_root: str, requests: DataFrame) -> DataFrame:

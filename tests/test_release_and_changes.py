@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from fitlake.operators.anonymity import anonymous_release
 from fitlake.plans import changes
+from fitlake.plans.erasure import erase_members
 from fitlake.plans.workspace import new_folder
-from fitlake.schemas import STORED_SCHEMAS, STORED_TABLES
-from fitlake.sources.tables import write_table
+from fitlake.schemas import RAW_SCHEMAS, RAW_TABLES, STORED_SCHEMAS, STORED_TABLES
+from fitlake.sources.tables import raw_parquet_path, read_raw, write_table
 
 PEOPLE = "member_id string, age int, weight_kg double, height_cm double"
 WORKOUTS = "member_id string, calories_burned int"
@@ -63,3 +65,24 @@ def test_changed_rows_keep_their_old_and_new_values(spark):
     assert found == {(name, *((1, 1, 1, 2) if name == "peak_hours" else (0, 0, 0, 0))) for name in STORED_TABLES}
     kept = spark.read.parquet(f"{out}/peak_hours").select("workout_month", "workout_plan", "old.session_count", "new.session_count", "change")
     assert {tuple(r) for r in kept.collect()} == {(1, "Yoga", 5, 6, "changed"), (2, None, 3, None, "removed"), (4, None, None, 3, "added")}
+
+
+def test_an_erasure_leaves_only_the_tables(spark):
+    # Made-up people, one of whom asks to be erased; the logs write that id in two ways.
+    raw, out = new_folder(spark, "raw"), new_folder(spark, "warehouse")
+    rows = {
+        "trainers": [("T1", "Ada", "Yoga")],
+        "members": [("M1", "Bo", 30, "Male", 70.0, 175.0, "2024-01-01", "T1"), ("M2", "Cy", 40, "Male", 80.0, 180.0, "2024-01-01", "T1")],
+        "workout_logs": [("L1", " m1", "2024-02-01", "Yoga", 30, 200, "Low"), ("L2", "M2", "2024-02-01", "Yoga", 30, 200, "Low"), ("L3", None, None, None, None, None, None)],
+        "diet_logs": [("D1", "M2", "2024-02-01", "Lunch", 500, 20, 50, 10)],
+    }
+    for name in RAW_TABLES:
+        spark.createDataFrame(rows[name], RAW_SCHEMAS[name]).write.parquet(raw_parquet_path(raw, name))
+    shared = os.path.dirname(raw)
+    before = set(os.listdir(shared))
+    found = erase_members(spark, raw, out, spark.createDataFrame([("M1",)], "member_id string"))
+    assert all(r["remaining"] == 0 for r in found.collect())
+    left = {name: sorted(map(tuple, read_raw(spark, raw, name).collect())) for name in RAW_TABLES}
+    assert left == rows | {"members": rows["members"][1:], "workout_logs": rows["workout_logs"][1:]}
+    assert sorted(os.listdir(raw)) == sorted(f"{name}.parquet" for name in RAW_TABLES)
+    assert set(os.listdir(shared)) - before == {os.path.basename(out)}
