@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -132,6 +133,27 @@ def test_people_are_found_across_spellings_and_scripts(spark):
     assert models.person_groups(_people(spark).limit(0)).count() == 0
 
 
+def test_people_need_few_links_and_keep_every_pair(spark):
+    # Made-up registrations: two names a slip apart, weighed many times, so that pairs outnumber them by far.
+    rng = random.Random(5)
+    rows = [
+        (f"M{i:04}", rng.choice(["Zoe Adams", "Zoe Adms"]), rng.choice([30, 31, 33, None]), round(rng.uniform(60, 75), 1), rng.choice([170.0, 175.0, 175.5]))
+        for i in range(600)
+    ]
+    people = spark.createDataFrame(rows, "member_id string, name string, age int, weight_kg double, height_cm double")
+    pairs = [(r["member_id"], r["other_member_id"]) for r in models.near_duplicate_members(people).collect()]
+    assert len(pairs) > 20 * len(rows)
+    assert models._person_links(people).distinct().count() < 5 * len(rows)
+    group = {r[0]: r[0] for r in rows}
+    for _ in rows:
+        before = dict(group)
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    assert {r["member_id"]: r["person_id"] for r in models.person_groups(people).collect()} == group
+
+
 def test_near_duplicates_on_made_up_registrations(spark):
     # Made-up registrations: the same person twice with accents and spacing changed.
     rows = [
